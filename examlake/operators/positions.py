@@ -170,33 +170,28 @@ def global_row_number(
 
     n_seg = max(1, math.ceil(b.n_blocks / SEGMENT_ROWS))
     numeric = isinstance(df.schema[key].dataType, T.NumericType)
+    before = Window.unboundedPreceding, -1
     if n_seg > 1 and numeric and b.key_min is not None and b.key_max != b.key_min:
+        # Two levels: running sums within key-range segments, plus each
+        # segment's start from a running sum over at most n_seg + 1 totals.
         lo, hi = F.lit(b.key_min), F.lit(b.key_max)
-        seg = F.when(k.isNull(), F.lit(-1)).otherwise(
-            F.floor((k - lo) * F.lit(n_seg) / (hi - lo + F.lit(1)))
+        seg = F.when(k.isNull(), F.lit(-1)).otherwise(F.floor((k - lo) * F.lit(n_seg) / (hi - lo + F.lit(1))))
+        blocks = blocks.withColumn("_seg", seg.cast("long"))
+        seg_tot = blocks.groupBy("_seg").agg(F.sum(_BN).alias("_seg_n"))
+        seg_start = seg_tot.select(
+            "_seg",
+            F.coalesce(F.sum("_seg_n").over(Window.orderBy("_seg").rowsBetween(*before)), F.lit(0)).alias("_seg_start"),
+        )
+        within = Window.partitionBy("_seg").orderBy(k.asc_nulls_first(), F.col(_BLK)).rowsBetween(*before)
+        offsets = (
+            blocks.withColumn("_within", F.coalesce(F.sum(_BN).over(within), F.lit(0)))
+            .join(F.broadcast(seg_start), "_seg")
+            .select(_KC, _KN, _BLK, (F.col("_seg_start") + F.col("_within")).alias(_START))
         )
     else:
-        seg = F.lit(0)
-    blocks = blocks.withColumn("_seg", seg.cast("long"))
-    # Segment starts: a running sum over at most n_seg + 1 rows.
-    seg_tot = blocks.groupBy("_seg").agg(F.sum(_BN).alias("_seg_n"))
-    seg_start = seg_tot.select(
-        "_seg",
-        F.coalesce(
-            F.sum("_seg_n").over(Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_seg_start"),
-    )
-    within = (
-        Window.partitionBy("_seg")
-        .orderBy(k.asc_nulls_first(), F.col(_BLK))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        blocks.withColumn("_within", F.coalesce(F.sum(_BN).over(within), F.lit(0)))
-        .join(F.broadcast(seg_start), "_seg")
-        .select(_KC, _KN, _BLK, (F.col("_seg_start") + F.col("_within")).alias(_START))
-    )
+        # Few enough blocks for one running sum over the per-block counts.
+        within = Window.orderBy(k.asc_nulls_first(), F.col(_BLK)).rowsBetween(*before)
+        offsets = blocks.select(_KC, _KN, _BLK, F.coalesce(F.sum(_BN).over(within), F.lit(0)).alias(_START))
     if b.n_blocks <= BROADCAST_OFFSET_ROWS:
         offsets = F.broadcast(offsets)
     numbered = rows.join(offsets, [_KC, _KN, _BLK], "inner")
