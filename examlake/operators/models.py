@@ -43,7 +43,7 @@ def ols_frame(spark: SparkSession, df: DataFrame, y: str, xs: Sequence[str], nam
     return spark.createDataFrame([(n, *values)], schema)
 
 
-def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 7, id_cols: Sequence[str] = ()) -> DataFrame:
+def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 7) -> DataFrame:
     """Assign rows to ``k`` clusters of standardised ``features`` with Spark ML k-means.
 
     Rows with a missing feature are left out of the fit and get a null cluster.
@@ -52,9 +52,10 @@ def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     complete = df.dropna(subset=list(features))
+    incomplete = df.where(" OR ".join(f"`{c}` IS NULL" for c in features))
     assembled = VectorAssembler(inputCols=list(features), outputCol="_raw").transform(complete)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
-    assigned = model.transform(scaled).select(*id_cols, F.col("cluster").cast("int"))
-    return df.join(assigned, list(id_cols), "left")
+    assigned = model.transform(scaled).drop("_raw", "_features").withColumn("cluster", F.col("cluster").cast("int"))
+    return assigned.unionByName(incomplete.withColumn("cluster", F.lit(None).cast("int")))

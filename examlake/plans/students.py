@@ -239,4 +239,4 @@ def course_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
         F.avg(F.col("nu_idade").cast("double")).alias("mean_age"),
         F.avg((F.col("tp_pres") == 555).cast("double")).alias("present_share"),
     )
-    return kmeans_clusters(feats, ["mean_score", "mean_age", "present_share"], k=k, id_cols=["co_curso"])
+    return kmeans_clusters(feats, ["mean_score", "mean_age", "present_share"], k=k)
