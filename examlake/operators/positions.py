@@ -75,22 +75,50 @@ def _block_rows_for(total: int, block_rows: int) -> int:
     return max(block_rows, math.ceil(total / MAX_HEAVY_BLOCKS)) if total else block_rows
 
 
-def _blocked(df: DataFrame, key: str, order: str, block_rows: int) -> _Blocked:
-    """Attach non-null key parts and a block number to every row.
+def key_stats(frames: Sequence[DataFrame], key: str, order: str) -> DataFrame:
+    """Per (table index, key): rows and the range of ``order``, for several tables at once.
 
-    Runs one small job over per-key statistics to size the blocks.
+    One aggregation over the stacked key and order columns only, combined
+    map-side: one row per key and table crosses the shuffle.
     """
-    k, t = F.col(key), F.col(order)
-    stats = df.groupBy(key).agg(
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("_frag"), F.col(key), F.col(order))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("_frag", key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(order).alias(_TMIN), F.max(order).alias(_TMAX)
     )
-    summary = stats.agg(
+
+
+def _summaries(stats: DataFrame, key: str) -> dict[int, dict]:
+    """Totals, key counts, largest key and key range per table, in one small job."""
+    rows = stats.groupBy("_frag").agg(
         F.sum("_n").alias("total"),
         F.count(F.lit(1)).alias("n_keys"),
         F.max("_n").alias("max_n"),
         F.min(key).alias("kmin"),
         F.max(key).alias("kmax"),
-    ).first()
+    ).collect()
+    return {r["_frag"]: r.asDict() for r in rows}
+
+
+_EMPTY = {"total": 0, "n_keys": 0, "max_n": 0, "kmin": None, "kmax": None}
+
+
+def _blocked(
+    df: DataFrame, key: str, order: str, block_rows: int, stats: DataFrame | None = None, summary: dict | None = None
+) -> _Blocked:
+    """Attach non-null key parts and a block number to every row.
+
+    ``stats`` and ``summary`` come from ``key_stats`` when several tables are
+    numbered together; otherwise one small job computes them for ``df``.
+    """
+    k, t = F.col(key), F.col(order)
+    if stats is None:
+        stats = key_stats([df], key, order)
+        summary = _summaries(stats, key).get(0, _EMPTY)
+        stats = stats.drop("_frag")
+    summary = summary or _EMPTY
     total = int(summary["total"] or 0)
     n_keys = int(summary["n_keys"] or 0)
     max_n = int(summary["max_n"] or 0)
@@ -101,7 +129,8 @@ def _blocked(df: DataFrame, key: str, order: str, block_rows: int) -> _Blocked:
         rows = rows.withColumn(_BLK, F.lit(0).cast("long"))
         return _Blocked(rows, False, n_keys, n_keys, summary["kmin"], summary["kmax"])
 
-    heavy_keys = stats.where(F.col("_n") > size).select(
+    heavy = stats.where(F.col("_n") > size)
+    heavy_keys = heavy.select(
         F.col(key).alias("_hk"),
         F.ceil(F.col("_n") / F.lit(size)).cast("long").alias(_NBLK),
         _TMIN,
@@ -114,12 +143,19 @@ def _blocked(df: DataFrame, key: str, order: str, block_rows: int) -> _Blocked:
     rows = rows.withColumn(
         _BLK, F.when(F.col(_NBLK).isNull(), F.lit(0).cast("long")).otherwise(F.coalesce(blk, F.lit(-1).cast("long")))
     ).drop(_TMIN, _TMAX)
-    extra = stats.where(F.col("_n") > size).agg(
-        F.sum(F.ceil(F.col("_n") / F.lit(size)) - 1).alias("extra")
-    ).first()["extra"]
+    extra = heavy.agg(F.sum(F.ceil(F.col("_n") / F.lit(size)) - 1).alias("extra")).first()["extra"]
     return _Blocked(rows, True, n_keys, n_keys + int(extra or 0), summary["kmin"], summary["kmax"])
 
 
+def _shared_stats(frames: Sequence[DataFrame], key: str, order: str) -> list[tuple[DataFrame, dict]]:
+    """Statistics of every table from one aggregation and one small job."""
+    stats = key_stats(frames, key, order)
+    summaries = _summaries(stats, key)
+    return [
+        (stats.where(F.col("_frag") == i).drop("_frag"), summaries.get(i, _EMPTY)) for i in range(len(frames))
+    ]
+
+
 def _block_window(order: str) -> Window:
     return Window.partitionBy(_KC, _KN, _BLK).orderBy(F.col(order).asc_nulls_first())
 
@@ -130,13 +166,14 @@ def rank_in_group(
     order: str,
     name: str = "rank_in_group",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    stats: tuple[DataFrame, dict] | None = None,
 ) -> DataFrame:
     """Append the 1-based rank of each row within its key, ordered by ``order``.
 
     Null keys form one group. Large keys are ranked in blocks, so no task sorts
     more than about ``block_rows`` rows of one key.
     """
-    b = _blocked(df, key, order, block_rows)
+    b = _blocked(df, key, order, block_rows, *(stats or (None, None)))
     rows = b.rows
     rn = F.row_number().over(_block_window(order)).cast("long")
     if not b.heavy:
@@ -156,6 +193,7 @@ def global_row_number(
     order: str,
     name: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    stats: tuple[DataFrame, dict] | None = None,
 ) -> DataFrame:
     """Append positions 1..N in order of ``key`` (nulls first), then ``order``.
 
@@ -163,7 +201,7 @@ def global_row_number(
     without sending the table through one task: only one row per block reaches
     the running sum, and that sum itself is split into key-range segments.
     """
-    b = _blocked(df, key, order, block_rows)
+    b = _blocked(df, key, order, block_rows, *(stats or (None, None)))
     rows = b.rows
     k = F.col(key)
     blocks = rows.groupBy(key, _KC, _KN, _BLK).agg(F.count(F.lit(1)).alias(_BN))
@@ -219,11 +257,12 @@ def positional_zip(
     columns except ``order``; later ones also lose the ``shared`` columns.
     Columns keep their stored types.
     """
+    shared_stats = _shared_stats(frames, key, order)
     first, *rest = frames
-    out = global_row_number(first, key, order, name, block_rows).drop(order)
+    out = global_row_number(first, key, order, name, block_rows, shared_stats[0]).drop(order)
     out = out.select(name, *[c for c in out.columns if c != name])
-    for frame in rest:
-        numbered = global_row_number(frame, key, order, name, block_rows)
+    for frame, st in zip(rest, shared_stats[1:]):
+        numbered = global_row_number(frame, key, order, name, block_rows, st)
         out = out.join(drop_shared_columns(numbered, [order, *shared]), name, "inner")
     return out
 
@@ -243,10 +282,11 @@ def zip_within_key(
     for its key has no partner and is dropped.
     """
     rank = "_zip_rank"
+    shared_stats = _shared_stats(frames, key, order)
     first, *rest = frames
-    out = rank_in_group(first, key, order, rank, block_rows)
-    for frame in rest:
-        right = rank_in_group(frame, key, order, rank, block_rows)
+    out = rank_in_group(first, key, order, rank, block_rows, shared_stats[0])
+    for frame, st in zip(rest, shared_stats[1:]):
+        right = rank_in_group(frame, key, order, rank, block_rows, st)
         right = right.drop(order, *[c for c in shared if c != key]).withColumnRenamed(key, "_zip_key")
         right = right.withColumnRenamed(rank, "_zip_rank_r")
         cond = F.col(key).eqNullSafe(F.col("_zip_key")) & (F.col(rank) == F.col("_zip_rank_r"))
