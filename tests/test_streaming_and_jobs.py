@@ -87,3 +87,33 @@ def test_refresh_twice_and_after_a_stop_gives_the_same_tables(spark, sf0001, tmp
     assert _rows(again) == first
     assert _rows(spark.read.parquet(paths.wide)) == wide_first
     assert _rows(spark.table("exam_wide")) == wide_first
+
+
+def test_fragment_streams_zip_like_the_batch_ingest(spark, sf0001, tmp_path):
+    from examlake.plans.jobs import INGEST_FRAGMENTS_SQL
+    from examlake.sources.tables import FRAGMENT_ORDER
+    from examlake.streaming.fragments import fragments_stream_ingest_job, number_streamed_wide
+
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Each fragment lands in two files in line order; the first files of only
+    # two fragments have arrived when the stream first runs.
+    halves = {}
+    for name in FRAGMENT_ORDER:
+        df = read_fragment(spark, sf0001, name)
+        cut = df.approxQuantile("line_no", [0.5], 0.0)[0]
+        halves[name] = (df.where(F.col("line_no") <= cut), df.where(F.col("line_no") > cut))
+    for name in FRAGMENT_ORDER[:2]:
+        halves[name][0].coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    for name in FRAGMENT_ORDER[2:]:
+        halves[name][0].limit(0).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    first = fragments_stream_ingest_job(spark, landing, out, ck, max_files_per_trigger=1)
+    assert first.count() == 0
+    for name in FRAGMENT_ORDER[2:]:
+        halves[name][0].coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    part = fragments_stream_ingest_job(spark, landing, out, ck, max_files_per_trigger=1).count()
+    assert 0 < part < read_fragment(spark, sf0001, "frag_course").count()
+    for name in FRAGMENT_ORDER:
+        halves[name][1].coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+    streamed = fragments_stream_ingest_job(spark, landing, out, ck, max_files_per_trigger=1)
+    got = number_streamed_wide(streamed).toPandas()
+    assert_same(got, connect(sf0001).execute(INGEST_FRAGMENTS_SQL).df())
