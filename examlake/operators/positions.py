@@ -147,15 +147,42 @@ def _blocked(
     return _Blocked(rows, True, n_keys, n_keys + int(extra or 0), summary["kmin"], summary["kmax"])
 
 
-def _shared_stats(frames: Sequence[DataFrame], key: str, order: str) -> list[tuple[DataFrame, dict]]:
-    """Statistics of every table from one aggregation and one small job."""
+def _shared_stats(
+    frames: Sequence[DataFrame], key: str, order: str, strict: bool = False, names: Sequence[str] | None = None
+) -> list[tuple[DataFrame, dict]]:
+    """Statistics of every table from one aggregation and one small job.
+
+    With ``strict``, per-key counts are compared first and a difference raises.
+    """
     stats = key_stats(frames, key, order)
+    if strict:
+        _check_counts(stats, key, len(frames), names)
     summaries = _summaries(stats, key)
     return [
         (stats.where(F.col("_frag") == i).drop("_frag"), summaries.get(i, _EMPTY)) for i in range(len(frames))
     ]
 
 
+class FragmentCountMismatch(ValueError):
+    """Raised when zipped tables disagree on a key's row count."""
+
+
+def _check_counts(stats: DataFrame, key: str, n_frames: int, names: Sequence[str] | None = None) -> None:
+    """Fail, naming a key, when the tables' per-key counts differ (from ``key_stats``)."""
+    names = list(names or [f"table {i}" for i in range(n_frames)])
+    counts = stats.groupBy(key).agg(
+        *[F.coalesce(F.sum(F.when(F.col("_frag") == i, F.col("_n"))), F.lit(0)).alias(f"n_{i}") for i in range(n_frames)]
+    )
+    differ = F.lit(False)
+    for i in range(1, n_frames):
+        differ = differ | (F.col(f"n_{i}") != F.col("n_0"))
+    bad = counts.where(differ).orderBy(F.col(key).asc_nulls_first()).limit(1).collect()
+    if bad:
+        row = bad[0]
+        detail = ", ".join(f"{n}={row[f'n_{i}']}" for i, n in enumerate(names))
+        raise FragmentCountMismatch(f"course {row[key]} has different row counts across fragments: {detail}")
+
+
 def _block_window(order: str) -> Window:
     return Window.partitionBy(_KC, _KN, _BLK).orderBy(F.col(order).asc_nulls_first())
 
@@ -249,15 +276,21 @@ def positional_zip(
     shared: Sequence[str] = ("nu_ano", "co_curso"),
     name: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    strict: bool = False,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Pair the n-th rows of several fragments, each numbered by (key, order).
 
     Keys are not compared: the output is as long as the shortest fragment, and
-    one missing line shifts every later pair. The first fragment keeps all its
-    columns except ``order``; later ones also lose the ``shared`` columns.
-    Columns keep their stored types.
+    one missing line shifts every later pair. With ``strict``, per-key row
+    counts are compared first (from the same statistics the numbering uses) and
+    any difference raises ``FragmentCountMismatch`` naming a key (``names``
+    label the tables in the message); with equal counts, pairing by position
+    pairs the k-th rows of each key. The first fragment keeps all its columns
+    except ``order``; later ones also lose the ``shared`` columns. Columns keep
+    their stored types.
     """
-    shared_stats = _shared_stats(frames, key, order)
+    shared_stats = _shared_stats(frames, key, order, strict, names)
     first, *rest = frames
     out = global_row_number(first, key, order, name, block_rows, shared_stats[0]).drop(order)
     out = out.select(name, *[c for c in out.columns if c != name])

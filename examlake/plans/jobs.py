@@ -19,7 +19,7 @@ from examlake.functions import score_number
 from examlake.operators import aggregates as agg
 from examlake.operators import quality
 from examlake.operators import relational as rel
-from examlake.operators.positions import global_row_number, positional_zip, zip_within_key
+from examlake.operators.positions import FragmentCountMismatch, global_row_number, positional_zip, zip_within_key
 from examlake.plans.common import students
 from examlake.sources import catalog_register as register
 from examlake.sources import fresh_folder, parquet_overwrite
@@ -37,10 +37,6 @@ REPORT_COLUMNS = (
 )
 
 
-class FragmentCountMismatch(ValueError):
-    """Raised when fragments disagree on a course's row count."""
-
-
 def check_counts(frames: Sequence[DataFrame], names: Sequence[str] = FRAGMENT_ORDER, key: str = "co_curso") -> None:
     """Fail, naming a course, when the fragments' per-course row counts differ."""
     audit = quality.fragment_count_audit(dict(zip(names, frames)), key)
@@ -65,8 +61,7 @@ def build_wide(frames: Sequence[DataFrame], strict: bool = True) -> DataFrame:
     paired within course and unmatched rows are dropped.
     """
     if strict:
-        check_counts(frames)
-        wide = positional_zip(frames)
+        wide = positional_zip(frames, strict=True, names=FRAGMENT_ORDER)
     else:
         wide = global_row_number(zip_within_key(frames), "co_curso", "line_no", "row_no").drop("line_no")
     return type_scores(wide).select(*WIDE_COLUMNS)

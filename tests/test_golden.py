@@ -78,6 +78,8 @@ def test_missing_first_line_shifts_pairs_and_strict_check_names_course(frames):
     assert len(got) == 5 and got[1][1] == 10 and got[1][3] == 59.0
     with pytest.raises(FragmentCountMismatch, match="course 10"):
         check_counts(frames)
+    with pytest.raises(FragmentCountMismatch, match="course 10"):
+        positional_zip(frames, strict=True)
 
 
 def test_null_course_takes_first_position(spark):
