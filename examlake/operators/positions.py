@@ -221,19 +221,21 @@ def global_row_number(
     name: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     stats: tuple[DataFrame, dict] | None = None,
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Append positions 1..N in order of ``key`` (nulls first), then ``order``.
 
     Equals ``row_number().over(Window.orderBy(key.asc_nulls_first(), order))``
     without sending the table through one task: only one row per block reaches
-    the running sum, and that sum itself is split into key-range segments.
+    the running sum, and when there are more than ``segment_rows`` blocks that
+    sum is split into key-range segments.
     """
     b = _blocked(df, key, order, block_rows, *(stats or (None, None)))
     rows = b.rows
     k = F.col(key)
     blocks = rows.groupBy(key, _KC, _KN, _BLK).agg(F.count(F.lit(1)).alias(_BN))
 
-    n_seg = max(1, math.ceil(b.n_blocks / SEGMENT_ROWS))
+    n_seg = max(1, math.ceil(b.n_blocks / segment_rows))
     numeric = isinstance(df.schema[key].dataType, T.NumericType)
     before = Window.unboundedPreceding, -1
     if n_seg > 1 and numeric and b.key_min is not None and b.key_max != b.key_min:

@@ -60,3 +60,21 @@ def test_truncated_zip_shifts_later_pairs(spark, sf0001):
     n = frames[0].count()
     assert zipped.count() == n - 1
     assert zipped.where(F.col("co_curso").eqNullSafe(F.col("score_course"))).count() < n - 1
+
+
+@pytest.mark.parametrize("segment_rows", [1, 40])
+def test_segmented_running_sum(spark, odd, segment_rows):
+    df = read_fragment(spark, odd, "frag_scores").select("line_no", "co_curso")
+    expected = _expected_numbers(df.toPandas())
+    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=300, segment_rows=segment_rows).toPandas()
+    merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
+    assert len(merged) == len(expected) == len(got)
+    assert (merged.row_no == merged.row_no_got).all()
+
+
+def test_hot_course_split_at_larger_scale(spark, data_dir):
+    df = read_fragment(spark, f"{data_dir}/sf0.1", "frag_course").select("line_no", "co_curso")
+    expected = _expected_numbers(df.toPandas())
+    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=5000, segment_rows=1000).toPandas()
+    merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
+    assert len(merged) == len(expected) and (merged.row_no == merged.row_no_got).all()
