@@ -86,8 +86,9 @@ def rasch_student_ability(spark: SparkSession, root: str) -> DataFrame:
 
     The ability table has at most (items + 1) rows per key, so it is broadcast.
     """
-    rows = ans.well_formed(_answers(spark, root))
-    rows = rows.withColumn("raw_score", ans.correct_count(n_pos=ans.key_length(rows)).cast("int"))
+    raw = _answers(spark, root)
+    n_pos = ans.key_length(raw)
+    rows = ans.well_formed(raw).withColumn("raw_score", ans.correct_count(n_pos=n_pos).cast("int"))
     abilities = ans.rasch_score_ability(_answers(spark, root))
     return rows.join(F.broadcast(abilities.drop("n_students")), [ans.KEY, "raw_score"], "left").select(
         "line_no", "co_curso", ans.KEY, "raw_score", "ability"
