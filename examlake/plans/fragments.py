@@ -365,3 +365,23 @@ def answer_length_quarantine(spark: SparkSession, root: str, out: str | None = N
     out = out or fresh_folder(spark, "answer_length_quarantine")
     parquet_overwrite(quality.answer_length_quarantine(read_fragment(spark, root, "frag_scores")), out)
     return spark.read.parquet(out)
+
+
+STATE_CODE_REPAIR_SQL = """
+SELECT co_uf_curso, CAST(coalesce(co_munic_curso // 100000, co_uf_curso) AS INTEGER) AS repaired_state,
+       count(*) AS n_rows
+FROM frag_course GROUP BY ALL
+"""
+
+
+def state_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """How raw state codes map to the state of the course's municipality.
+
+    The first two digits of the 7-digit municipality code are the state, so
+    invalid (3201, 3202) or missing state codes can be repaired from it. One
+    row per (raw code, repaired code) pair with its row count; rows without a
+    municipality keep their raw code.
+    """
+    c = read_fragment(spark, root, "frag_course").select("co_uf_curso", "co_munic_curso")
+    repaired = F.coalesce(F.floor(F.col("co_munic_curso") / 100000).cast("int"), F.col("co_uf_curso"))
+    return c.groupBy("co_uf_curso", repaired.alias("repaired_state")).agg(F.count(F.lit(1)).alias("n_rows"))

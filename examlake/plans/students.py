@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions import age_band
+from examlake.functions import age_band, canonical_code
 from examlake.operators import aggregates as agg
 from examlake.operators.models import kmeans_clusters, ols_frame
 from examlake.operators import relational as rel
@@ -240,3 +240,17 @@ def course_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
         F.avg((F.col("tp_pres") == 555).cast("double")).alias("present_share"),
     )
     return kmeans_clusters(feats, ["mean_score", "mean_age", "present_share"], k=k)
+
+
+MEAN_AGE_BY_CANONICAL_SEX_SQL = f"""
+WITH z AS ({_zip_sql((_P, 'p'), (_A, 'a'), select='upper(trim(p.tp_sexo)) AS sex, a.nu_idade')})
+SELECT sex, count(*) AS n_rows, avg(CAST(nu_idade AS DOUBLE)) AS mean_age FROM z GROUP BY sex
+"""
+
+
+def mean_age_by_canonical_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age per sex code after trimming and upper-casing, so 'f' and 'F ' join 'F'."""
+    s = students(spark, root, {_P: ["tp_sexo"], _A: ["nu_idade"]})
+    return s.groupBy(canonical_code("tp_sexo").alias("sex")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("nu_idade").cast("double")).alias("mean_age")
+    )

@@ -20,6 +20,8 @@ CASES = {
     "inner_join_using": (students.inner_join_using, students.INNER_JOIN_USING_SQL),
     "median_score_by_state": (students.median_score_by_state, students.MEDIAN_SCORE_BY_STATE_SQL),
     "state_summary_codes": (students.state_summary_codes, students.STATE_SUMMARY_CODES_SQL),
+    "mean_age_by_canonical_sex": (students.mean_age_by_canonical_sex, students.MEAN_AGE_BY_CANONICAL_SEX_SQL),
+    "state_code_repair": (fragments.state_code_repair, fragments.STATE_CODE_REPAIR_SQL),
     "mean_score_overall": (fragments.mean_score_overall, fragments.MEAN_SCORE_OVERALL_SQL),
     "count_by_state": (fragments.count_by_state, fragments.COUNT_BY_STATE_SQL),
     "count_rows": (fragments.count_rows, fragments.COUNT_ROWS_SQL),
