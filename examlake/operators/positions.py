@@ -183,6 +183,13 @@ def _check_counts(stats: DataFrame, key: str, n_frames: int, names: Sequence[str
         raise FragmentCountMismatch(f"course {row[key]} has different row counts across fragments: {detail}")
 
 
+def check_key_counts(
+    frames: Sequence[DataFrame], key: str = "co_curso", order: str = "line_no", names: Sequence[str] | None = None
+) -> None:
+    """Raise ``FragmentCountMismatch`` naming a key when the tables' per-key row counts differ."""
+    _check_counts(key_stats(frames, key, order), key, len(frames), names)
+
+
 def _block_window(order: str) -> Window:
     return Window.partitionBy(_KC, _KN, _BLK).orderBy(F.col(order).asc_nulls_first())
 

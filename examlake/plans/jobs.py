@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from examlake.functions import score_number
 from examlake.operators import aggregates as agg
-from examlake.operators import quality
 from examlake.operators import relational as rel
-from examlake.operators.positions import FragmentCountMismatch, global_row_number, positional_zip, zip_within_key
+from examlake.operators.positions import (
+    FragmentCountMismatch,
+    check_key_counts,
+    global_row_number,
+    positional_zip,
+    zip_within_key,
+)
 from examlake.plans.common import students
 from examlake.sources import catalog_register as register
 from examlake.sources import fresh_folder, parquet_overwrite
@@ -39,12 +44,7 @@ REPORT_COLUMNS = (
 
 def check_counts(frames: Sequence[DataFrame], names: Sequence[str] = FRAGMENT_ORDER, key: str = "co_curso") -> None:
     """Fail, naming a course, when the fragments' per-course row counts differ."""
-    audit = quality.fragment_count_audit(dict(zip(names, frames)), key)
-    bad = audit.where(~F.col("agree")).orderBy(F.col(key).asc_nulls_first()).limit(1).collect()
-    if bad:
-        row = bad[0]
-        counts = ", ".join(f"{n}={row[f'n_{i}']}" for i, n in enumerate(names))
-        raise FragmentCountMismatch(f"course {row[key]} has different row counts across fragments: {counts}")
+    check_key_counts(frames, key, "line_no", names)
 
 
 def type_scores(df: DataFrame) -> DataFrame:
