@@ -315,6 +315,7 @@ def zip_within_key(
     order: str = "line_no",
     shared: Sequence[str] = ("nu_ano", "co_curso"),
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    number_as: str | None = None,
 ) -> DataFrame:
     """Pair the k-th row of each key across fragments (nulls are one key).
 
@@ -322,6 +323,11 @@ def zip_within_key(
     columns (its ``order`` included), later fragments add theirs without
     ``order`` and ``shared``. A row whose rank exceeds another fragment's count
     for its key has no partner and is dropped.
+
+    ``number_as`` names a column of gap-free positions 1..N of the paired rows
+    by (key, first fragment's ``order``). The paired rows are a subset of the
+    first fragment, whose statistics (already computed) size the numbering, so
+    the zip is not evaluated an extra time for them.
     """
     rank = "_zip_rank"
     shared_stats = _shared_stats(frames, key, order)
@@ -333,4 +339,7 @@ def zip_within_key(
         right = right.withColumnRenamed(rank, "_zip_rank_r")
         cond = F.col(key).eqNullSafe(F.col("_zip_key")) & (F.col(rank) == F.col("_zip_rank_r"))
         out = out.join(right, cond, "inner").drop("_zip_key", "_zip_rank_r")
-    return out.drop(rank)
+    out = out.drop(rank)
+    if number_as:
+        out = global_row_number(out, key, order, number_as, block_rows, shared_stats[0])
+    return out

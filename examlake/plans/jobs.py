@@ -21,7 +21,6 @@ from examlake.operators import relational as rel
 from examlake.operators.positions import (
     FragmentCountMismatch,
     check_key_counts,
-    global_row_number,
     positional_zip,
     zip_within_key,
 )
@@ -63,7 +62,7 @@ def build_wide(frames: Sequence[DataFrame], strict: bool = True) -> DataFrame:
     if strict:
         wide = positional_zip(frames, strict=True, names=FRAGMENT_ORDER)
     else:
-        wide = global_row_number(zip_within_key(frames), "co_curso", "line_no", "row_no").drop("line_no")
+        wide = zip_within_key(frames, number_as="row_no").drop("line_no")
     return type_scores(wide).select(*WIDE_COLUMNS)
 
 

@@ -78,3 +78,12 @@ def test_hot_course_split_at_larger_scale(spark, data_dir):
     got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=5000, segment_rows=1000).toPandas()
     merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
     assert len(merged) == len(expected) and (merged.row_no == merged.row_no_got).all()
+
+
+def test_numbered_zip_within_key_is_gap_free_on_disagreeing_fragments(spark, odd):
+    frames = [read_fragment(spark, odd, n).select("line_no", "co_curso") for n in ("frag_course", "frag_age")]
+    got = zip_within_key(frames, number_as="row_no", block_rows=400).toPandas()
+    assert sorted(got.row_no) == list(range(1, len(got) + 1))
+    expected = _expected_numbers(got[["line_no", "co_curso"]])
+    merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
+    assert (merged.row_no == merged.row_no_got).all()
