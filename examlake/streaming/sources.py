@@ -36,7 +36,7 @@ def parquet_table_stream(spark: SparkSession, root: str, name: str, schema: T.St
 def item_text_stream(spark: SparkSession, landing: str, sep: str = ";", multiline: bool = True,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream delimited item files landing in a folder, every column as text."""
-    reader = spark.readStream.schema(EXAM_ITEMS_SCHEMA).options(sep=sep, multiLine=multiline, **_COMMON)
+    reader = spark.readStream.schema(EXAM_ITEMS_SCHEMA).options(sep=sep, multiLine=multiline, encoding="UTF-8", **_COMMON)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(landing)

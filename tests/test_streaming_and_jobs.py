@@ -117,3 +117,15 @@ def test_fragment_streams_zip_like_the_batch_ingest(spark, sf0001, tmp_path):
     streamed = fragments_stream_ingest_job(spark, landing, out, ck, max_files_per_trigger=1)
     got = number_streamed_wide(streamed).toPandas()
     assert_same(got, connect(sf0001).execute(INGEST_FRAGMENTS_SQL).df())
+
+
+def test_inferred_scan_reads_other_encodings_and_keeps_score_text(spark, tmp_path):
+    from examlake.sources import csv_scan_inferred
+
+    # Made-up lines in Latin-1 with a decimal-comma score and an accented name.
+    df = spark.createDataFrame([(2017, 10, " 45,3 ", "São Paulo"), (2017, None, None, "Açaí")], "nu_ano int, co_curso int, nt_ger string, nome string")
+    path = str(tmp_path / "latin1")
+    write_delimited(df, path, encoding="ISO-8859-1")
+    back = csv_scan_inferred(spark, path, encoding="ISO-8859-1")
+    assert dict(back.dtypes) == {"nu_ano": "int", "co_curso": "int", "nt_ger": "string", "nome": "string"}
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
