@@ -86,12 +86,16 @@ def _order_states(df: DataFrame) -> DataFrame:
     return rel.sort_by_mean_desc(df, "mean_age", ["co_uf_curso"])
 
 
-def state_summary_job(students: DataFrame, out: str) -> DataFrame:
+def state_summary_job(students: DataFrame, out: str, codes: Sequence[int] | None = None) -> DataFrame:
     """Mean age, mean score and students per state, written in descending mean-age order.
 
-    One row per state code, so the sorted summary is written as a single file
-    and keeps its order; the returned read-back is ordered again explicitly.
+    ``codes`` restricts the summary to the listed state codes (for instance
+    the invalid 3201 and 3202). One row per state code, so the sorted summary
+    is written as a single file and keeps its order; the returned read-back is
+    ordered again explicitly.
     """
+    if codes is not None:
+        students = rel.filter_codes(students, "co_uf_curso", codes)
     summary = _order_states(agg.state_summary_frame(students))
     parquet_overwrite(summary.coalesce(1), out)
     return _order_states(students.sparkSession.read.parquet(out))
