@@ -1,8 +1,7 @@
 """The batch pipeline: landing fragments to wide table, summaries, report and catalog.
 
-Steps hand data to each other through written Parquet folders, as the
-deployed jobs do, which also cuts lineage: a lost executor re-reads a folder
-instead of recomputing the zip. Every output folder is replaced wholly, and
+Steps hand data to each other through written Parquet folders, which also
+cuts lineage: a lost executor re-reads a folder instead of recomputing the zip. Every output folder is replaced wholly, and
 catalog entries are dropped and recreated, so rerunning the pipeline after a
 stop at any step leaves exactly what one clean run leaves.
 """
