@@ -39,16 +39,15 @@ def inner_join_using(
     """
     on = list(on)
     small = right.count() <= broadcast_rows
-    r = F.broadcast(right) if small else right
     if not null_safe:
-        return left.join(r, on, "inner")
-    renamed = r.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+        return left.join(F.broadcast(right) if small else right, on, "inner")
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
     cond = None
     for c in on:
         term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in on])
-    return joined
+    joined = left.join(F.broadcast(renamed) if small else renamed, cond, "inner")
+    return joined.drop(*[f"_r_{c}" for c in on])
 
 
 def sort_ascending(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:

@@ -129,3 +129,11 @@ def test_inferred_scan_reads_other_encodings_and_keeps_score_text(spark, tmp_pat
     back = csv_scan_inferred(spark, path, encoding="ISO-8859-1")
     assert dict(back.dtypes) == {"nu_ano": "int", "co_curso": "int", "nt_ger": "string", "nome": "string"}
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_command_line_writes_a_named_query(spark, sf0001, tmp_path):
+    from examlake.__main__ import main
+
+    out = str(tmp_path / "inventory")
+    main(["query", "sex_code_inventory", sf0001, out])
+    assert spark.read.parquet(out).count() == read_fragment(spark, sf0001, "frag_profile").select("tp_sexo").distinct().count()
