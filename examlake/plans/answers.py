@@ -76,6 +76,23 @@ def item_discrimination(spark: SparkSession, root: str) -> DataFrame:
     return ans.item_discrimination(_answers(spark, root))
 
 
+ITEM_DISCRIMINATION_CORRECTED_SQL = f"""
+WITH {_CHARS},
+t AS (SELECT line_no, count(*) FILTER (WHERE k <> 'X' AND a = k) AS total FROM c GROUP BY line_no),
+x AS (SELECT c.ds_vt_gab_oce, c.item_pos, CASE WHEN c.a = c.k THEN 1.0 ELSE 0.0 END AS x,
+             CAST(t.total AS DOUBLE) - CASE WHEN c.a = c.k THEN 1.0 ELSE 0.0 END AS rest
+      FROM c JOIN t USING (line_no) WHERE c.k <> 'X')
+SELECT ds_vt_gab_oce, item_pos, count(*) AS n_answered,
+       CASE WHEN var_pop(x) > 0 AND var_pop(rest) > 0 THEN corr(x, rest) END AS r
+FROM x GROUP BY ds_vt_gab_oce, item_pos
+"""
+
+
+def item_discrimination_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each item with the total of the other items (item-rest correlation)."""
+    return ans.item_discrimination(_answers(spark, root), corrected=True)
+
+
 def rasch_item_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Rasch item difficulties per answer key, fitted from score-group tables."""
     return ans.rasch_item_difficulty(_answers(spark, root))

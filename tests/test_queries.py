@@ -54,6 +54,7 @@ CASES = {
     "item_correct_rate": (answers.item_correct_rate, answers.ITEM_CORRECT_RATE_SQL),
     "answer_choice_distribution": (answers.answer_choice_distribution, answers.ANSWER_CHOICE_DISTRIBUTION_SQL),
     "item_discrimination": (answers.item_discrimination, answers.ITEM_DISCRIMINATION_SQL),
+    "item_discrimination_corrected": (answers.item_discrimination_corrected, answers.ITEM_DISCRIMINATION_CORRECTED_SQL),
     "ingest_fragments": (jobs.ingest_fragments, jobs.INGEST_FRAGMENTS_SQL),
     "sex_summary": (jobs.sex_summary, students.MEAN_AGE_BY_SEX_SQL),
     "state_summary": (jobs.state_summary, jobs.STATE_SUMMARY_SQL),
