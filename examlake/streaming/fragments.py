@@ -1,24 +1,24 @@
 """Streaming ingest of the four fragments into the wide table.
 
 Fragment files land independently; a student is complete once the k-th line
-of their course has arrived in all four fragments. The four streams are
-stacked and grouped by course; a stateful pandas step per course keeps, in
-the checkpointed state store, how many lines of each fragment it has seen and
-the lines still waiting for partners, and emits each student as soon as all
-four parts are there. Lines of one fragment must land in file order (a later
-file of a fragment holds later lines), as the landing process writes them.
-
-The stream's output has no global position: that needs every course. It is
-keyed by (course, rank within course); ``number_streamed_wide`` adds ``row_no``
-to the written output in batch, giving the table ``ingest_fragments`` writes.
-
-State is keyed by course, so one micro-batch's lines of a course go through
+of their course has arrived in all four fragments. Each fragment is streamed
+on its own: a stateful pandas step per course numbers the course's lines in
+arrival order, keeping only a running line count per course in the
+checkpointed state store, and appends the ranked lines to that fragment's
+sink. Lines waiting for partners therefore sit in the sinks, not in state, so
+a lagging fragment never makes a course's state grow. Students are the join
+of the four ranked sinks on (course, rank), which spreads a large course over
+many partitions. Lines of one fragment must land in file order (a later file
+of a fragment holds later lines), as the landing process writes them.
+
+The ranked students carry no global position, which needs every course;
+``number_streamed_wide`` adds ``row_no`` in batch, giving the table
+``ingest_fragments`` writes. One micro-batch's lines of a course go through
 one task; ``max_files_per_trigger`` bounds a micro-batch.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,98 +28,55 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from examlake.operators.positions import global_row_number
-from examlake.plans.jobs import WIDE_COLUMNS, INGEST_FRAGMENTS_SQL, type_scores
+from examlake.plans.jobs import INGEST_FRAGMENTS_SQL, WIDE_COLUMNS, type_scores
 from examlake.sources import fresh_folder
 from examlake.sources.tables import FRAGMENT_ORDER, FRAGMENT_SCHEMAS
 from examlake.streaming.sources import parquet_table_stream
 
-_SHARED = ("line_no", "nu_ano", "co_curso")
-# Columns each fragment contributes to a student (the first also gives year and line).
-_PARTS = {
-    i: [f.name for f in FRAGMENT_SCHEMAS[name].fields if f.name not in _SHARED or (i == 0 and f.name != "co_curso")]
-    for i, name in enumerate(FRAGMENT_ORDER)
-}
-_TYPES = {f.name: f.dataType for name in FRAGMENT_ORDER for f in FRAGMENT_SCHEMAS[name].fields}
-STREAM_COLUMNS = ["co_curso", "student_rank"] + [c for i in range(len(FRAGMENT_ORDER)) for c in _PARTS[i]]
-STREAM_SCHEMA = T.StructType(
-    [T.StructField("co_curso", T.IntegerType()), T.StructField("student_rank", T.LongType())]
-    + [T.StructField(c, _TYPES[c]) for c in STREAM_COLUMNS[2:]]
-)
-# Nullable pandas dtypes for integer columns (plain ints cannot hold nulls).
-_PANDAS_INTS = {
+RANK = "student_rank"
+COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
+
+
+def _ranked_schema(name: str) -> T.StructType:
+    return T.StructType([*FRAGMENT_SCHEMAS[name].fields, T.StructField(RANK, T.LongType())])
+
+
+def _rank_course(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number one course's newly landed lines after those seen in earlier batches."""
+    seen = int(state.get[0]) if state.exists else 0
+    batch = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
+    batch[RANK] = range(seen + 1, seen + len(batch) + 1)
+    state.update((seen + len(batch),))
+    for c in batch.columns:
+        if c in _INT_DTYPES:
+            batch[c] = batch[c].astype(_INT_DTYPES[c])
+    yield batch
+
+
+# Nullable pandas dtypes of the integer columns (plain ints cannot hold nulls).
+_INT_DTYPES = {
     f.name: "Int64" if isinstance(f.dataType, T.LongType) else "Int32"
-    for f in STREAM_SCHEMA.fields
+    for name in FRAGMENT_ORDER
+    for f in _ranked_schema(name).fields
     if isinstance(f.dataType, (T.IntegerType, T.LongType))
 }
-STATE_SCHEMA = T.StructType(
-    [T.StructField(f"seen_{i}", T.LongType()) for i in range(len(FRAGMENT_ORDER))]
-    + [T.StructField("pending", T.StringType())]
-)
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _zip_course(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Match the k-th lines of one course across the four fragments."""
-    n = len(FRAGMENT_ORDER)
-    if state.exists:
-        saved = state.get
-        seen = [int(saved[i]) for i in range(n)]
-        pending = {int(i): rows for i, rows in json.loads(saved[n]).items()}
-    else:
-        seen, pending = [0] * n, {i: [] for i in range(n)}
-    batch = pd.concat(list(batches), ignore_index=True)
-    for i in range(n):
-        part = batch[batch["_frag"] == i].sort_values("line_no")
-        for rec in part[_PARTS[i]].itertuples(index=False):
-            seen[i] += 1
-            pending[i].append([seen[i], [_plain(v) for v in rec]])
-    ready = set.intersection(*[{r for r, _ in pending[i]} for i in range(n)])
-    out = []
-    if ready:
-        parts = [{r: vals for r, vals in pending[i] if r in ready} for i in range(n)]
-        for r in sorted(ready):
-            row = [key[0], r]
-            for i in range(n):
-                row.extend(parts[i][r])
-            out.append(row)
-        pending = {i: [p for p in pending[i] if p[0] not in ready] for i in range(n)}
-    state.update((*seen, json.dumps(pending)))
-    if out:
-        frame = pd.DataFrame(out, columns=STREAM_COLUMNS)
-        for c, dtype in _PANDAS_INTS.items():
-            frame[c] = frame[c].astype(dtype)
-        yield frame
-
-
-def stacked_fragment_streams(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The four fragment streams as one stream of tagged lines."""
-    stacked = None
-    for i, name in enumerate(FRAGMENT_ORDER):
-        s = parquet_table_stream(spark, landing, name, max_files_per_trigger=max_files_per_trigger)
-        s = s.select(F.lit(i).alias("_frag"), *[F.col(c) for c in s.columns])
-        stacked = s if stacked is None else stacked.unionByName(s, allowMissingColumns=True)
-    return stacked
 
 
-def fragments_stream_ingest_job(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+def rank_fragment_stream(
+    spark: SparkSession, landing: str, name: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Zip fragments as they land into wide rows keyed by (course, rank); returns the output read back.
+    """Stream one fragment's landed files into ``out`` with each line's rank in its course.
 
     Processes what has landed and stops; rerunning with the same checkpoint
-    continues where it stopped, without losing or repeating a student.
+    continues where it stopped, without losing or repeating a line.
     """
-    stacked = stacked_fragment_streams(spark, landing, max_files_per_trigger)
-    wide = stacked.groupBy("co_curso").applyInPandasWithState(
-        _zip_course, STREAM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    schema = _ranked_schema(name)
+    stream = parquet_table_stream(spark, landing, name, max_files_per_trigger=max_files_per_trigger)
+    ranked = stream.groupBy("co_curso").applyInPandasWithState(
+        _rank_course, schema, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     query = (
-        wide.writeStream.format("parquet")
+        ranked.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -128,7 +85,31 @@ def fragments_stream_ingest_job(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(STREAM_SCHEMA).parquet(out)
+    return spark.read.schema(schema).parquet(out)
+
+
+def join_ranked(frames: list[DataFrame]) -> DataFrame:
+    """Students from the ranked fragments: rows sharing (course, rank) in all four."""
+    out = frames[0]
+    for frame in frames[1:]:
+        right = frame.drop("line_no", "nu_ano").withColumnsRenamed({"co_curso": "_c", RANK: "_r"})
+        cond = F.col("co_curso").eqNullSafe(F.col("_c")) & (F.col(RANK) == F.col("_r"))
+        out = out.join(right, cond, "inner").drop("_c", "_r")
+    return out
+
+
+def fragments_stream_ingest_job(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Rank each landed fragment as a stream, then pair the ranked lines into students.
+
+    Returns students complete so far, keyed by (co_curso, student_rank).
+    """
+    ranked = [
+        rank_fragment_stream(spark, landing, name, f"{out}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
+        for name in FRAGMENT_ORDER
+    ]
+    return join_ranked(ranked)
 
 
 def number_streamed_wide(streamed: DataFrame) -> DataFrame:
