@@ -75,17 +75,60 @@ def ingest_fragments_job(spark: SparkSession, landing: str, out: str, strict: bo
     return spark.read.parquet(out)
 
 
-def sex_summary_job(students: DataFrame, out: str) -> DataFrame:
-    """Mean age per raw sex value, written to ``out`` and read back."""
-    parquet_overwrite(agg.mean_age_by_sex(students), out)
+def pair_sums(students: DataFrame, keys: Sequence[str] = ("co_uf_curso", "tp_sexo")) -> DataFrame:
+    """Per observed (state, sex): students and the sums and counts behind each mean.
+
+    Both summaries and the report derive from this table, so the wide table is
+    scanned once for all three. Null is a value of either key. Score sums are
+    included when the students carry ``nt_ger``.
+    """
+    age = F.col("nu_idade")
+    sums = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(age.cast("long")).alias("age_sum"),
+        F.count(age).alias("age_n"),
+    ]
+    if "nt_ger" in students.columns:
+        sums += [F.sum("nt_ger").alias("score_sum"), F.count("nt_ger").alias("score_n")]
+    return students.groupBy(*keys).agg(*sums)
+
+
+def pair_sums_job(students: DataFrame, out: str) -> DataFrame:
+    """Write the per-(state, sex) sums to ``out`` and read them back."""
+    parquet_overwrite(pair_sums(students), out)
     return students.sparkSession.read.parquet(out)
 
 
+def _mean(total: str, count: str) -> F.Column:
+    # Null when nothing was counted, as a mean over no values is.
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count)).cast("double")
+
+
+def sex_summary_frame(pairs: DataFrame) -> DataFrame:
+    """Mean age per raw sex value from the pair sums."""
+    return pairs.groupBy("tp_sexo").agg(_mean("age_sum", "age_n").alias("mean_age"))
+
+
+def sex_summary_job(pairs: DataFrame, out: str) -> DataFrame:
+    """Mean age per raw sex value, written to ``out`` and read back."""
+    parquet_overwrite(sex_summary_frame(pairs), out)
+    return pairs.sparkSession.read.parquet(out)
+
+
 def _order_states(df: DataFrame) -> DataFrame:
     return rel.sort_by_mean_desc(df, "mean_age", ["co_uf_curso"])
 
 
-def state_summary_job(students: DataFrame, out: str, codes: Sequence[int] | None = None) -> DataFrame:
+def state_summary_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Mean age, mean score and students per state from the pair sums."""
+    return pairs.groupBy("co_uf_curso").agg(
+        _mean("age_sum", "age_n").alias("mean_age"),
+        _mean("score_sum", "score_n").alias("mean_score"),
+        F.sum("n_rows").cast("long").alias("n_rows"),
+    )
+
+
+def state_summary_job(pairs: DataFrame, out: str, codes: Sequence[int] | None = None) -> DataFrame:
     """Mean age, mean score and students per state, written in descending mean-age order.
 
     ``codes`` restricts the summary to the listed state codes (for instance
@@ -94,20 +137,19 @@ def state_summary_job(students: DataFrame, out: str, codes: Sequence[int] | None
     ordered again explicitly.
     """
     if codes is not None:
-        students = rel.filter_codes(students, "co_uf_curso", codes)
-    summary = _order_states(agg.state_summary_frame(students))
+        pairs = rel.filter_codes(pairs, "co_uf_curso", codes)
+    summary = _order_states(state_summary_from_pairs(pairs))
     parquet_overwrite(summary.coalesce(1), out)
-    return _order_states(students.sparkSession.read.parquet(out))
+    return _order_states(pairs.sparkSession.read.parquet(out))
 
 
-def final_report_frame(wide: DataFrame, by_state: DataFrame, by_sex: DataFrame) -> DataFrame:
+def final_report_frame(pairs: DataFrame, by_state: DataFrame, by_sex: DataFrame) -> DataFrame:
     """One row per observed (state, sex) with its count and both summaries.
 
-    The summaries share no key; per-pair counts from the wide table bridge
-    them. Joins are null-safe, so the pair counts sum to the student count.
-    The summaries hold one row per code and are broadcast after a size check.
+    The summaries share no key; per-pair counts bridge them. Joins are
+    null-safe, so the pair counts sum to the student count. The summaries hold
+    one row per code and are broadcast after a size check.
     """
-    pairs = agg.count_by(wide, ["co_uf_curso", "tp_sexo"])
     state = by_state.select(
         "co_uf_curso",
         F.col("mean_age").alias("state_mean_age"),
@@ -115,15 +157,15 @@ def final_report_frame(wide: DataFrame, by_state: DataFrame, by_sex: DataFrame)
         F.col("n_rows").alias("state_rows"),
     )
     sex = by_sex.select("tp_sexo", F.col("mean_age").alias("sex_mean_age"))
-    out = rel.inner_join_using(pairs, state, ["co_uf_curso"], null_safe=True)
+    out = rel.inner_join_using(pairs.select("co_uf_curso", "tp_sexo", "n_rows"), state, ["co_uf_curso"], null_safe=True)
     out = rel.inner_join_using(out, sex, ["tp_sexo"], null_safe=True)
     return out.select(*REPORT_COLUMNS)
 
 
-def final_report_job(wide: DataFrame, by_state: DataFrame, by_sex: DataFrame, out: str) -> DataFrame:
+def final_report_job(pairs: DataFrame, by_state: DataFrame, by_sex: DataFrame, out: str) -> DataFrame:
     """Write the consumer report to ``out``, replacing it, and read it back."""
-    parquet_overwrite(final_report_frame(wide, by_state, by_sex), out)
-    return wide.sparkSession.read.parquet(out)
+    parquet_overwrite(final_report_frame(pairs, by_state, by_sex), out)
+    return pairs.sparkSession.read.parquet(out)
 
 
 @dataclass(frozen=True)
@@ -136,6 +178,10 @@ class LakeLayout:
     def wide(self) -> str:
         return f"{self.root}/processing/exam_wide"
 
+    @property
+    def by_state_sex(self) -> str:
+        return f"{self.root}/processing/intermediate/by_state_sex"
+
     @property
     def by_sex(self) -> str:
         return f"{self.root}/processing/intermediate/by_sex"
@@ -159,15 +205,18 @@ def lake_refresh_job(
     """Rebuild every output from the landing fragments and register two tables.
 
     Steps run in order, each after the ones it reads: wide table (a failed
-    count check stops here, before any write), its catalog entry, both
-    summaries, the report, its catalog entry. Returns the report read by name.
+    count check stops here, before any write), its catalog entry, the
+    per-(state, sex) sums (the one scan of the wide table the summaries need),
+    both summaries, the report, its catalog entry. Returns the report read by
+    name.
     """
     paths = LakeLayout(lake)
     ingest_fragments_job(spark, landing, paths.wide, strict=True)
     wide = register(spark, wide_name, paths.wide)
-    by_sex = sex_summary_job(wide, paths.by_sex)
-    by_state = state_summary_job(wide, paths.by_state)
-    final_report_job(wide, by_state, by_sex, paths.report)
+    pairs = pair_sums_job(wide, paths.by_state_sex)
+    by_sex = sex_summary_job(pairs, paths.by_sex)
+    by_state = state_summary_job(pairs, paths.by_state)
+    final_report_job(pairs, by_state, by_sex, paths.report)
     register(spark, report_name, paths.report)
     return read_registered(spark, report_name)
 
@@ -184,14 +233,14 @@ def ingest_fragments(spark: SparkSession, root: str) -> DataFrame:
 def sex_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean age per raw sex value of the zipped students, written as a summary table."""
     s = students(spark, root, {"frag_profile": ["tp_sexo"], "frag_age": ["nu_idade"]})
-    return sex_summary_job(s, fresh_folder(spark, "sex_summary"))
+    return sex_summary_job(pair_sums(s, ["tp_sexo"]), fresh_folder(spark, "sex_summary"))
 
 
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
     """State summary of the zipped students, written in descending mean-age order."""
     parts = {"frag_course": ["co_uf_curso"], "frag_scores": ["nt_ger"], "frag_profile": [], "frag_age": ["nu_idade"]}
     s = type_scores(students(spark, root, parts))
-    return state_summary_job(s, fresh_folder(spark, "state_summary"))
+    return state_summary_job(pair_sums(s, ["co_uf_curso"]), fresh_folder(spark, "state_summary"))
 
 
 def final_report(spark: SparkSession, root: str) -> DataFrame:
@@ -202,10 +251,10 @@ def final_report(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = LakeLayout(fresh_folder(spark, "final_report"))
     ingest_fragments_job(spark, root, lake.wide, strict=False)
-    wide = spark.read.parquet(lake.wide)
-    by_sex = sex_summary_job(wide, lake.by_sex)
-    by_state = state_summary_job(wide, lake.by_state)
-    return final_report_job(wide, by_state, by_sex, lake.report)
+    pairs = pair_sums_job(spark.read.parquet(lake.wide), lake.by_state_sex)
+    by_sex = sex_summary_job(pairs, lake.by_sex)
+    by_state = state_summary_job(pairs, lake.by_state)
+    return final_report_job(pairs, by_state, by_sex, lake.report)
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from examlake.operators import aggregates as agg
 from examlake.operators.positions import positional_zip
-from examlake.plans.jobs import FragmentCountMismatch, check_counts, final_report_frame, type_scores
+from examlake.plans.jobs import (
+    FragmentCountMismatch,
+    check_counts,
+    final_report_frame,
+    pair_sums,
+    sex_summary_frame,
+    state_summary_from_pairs,
+    type_scores,
+)
 from examlake.sources import catalog_register, parquet_overwrite, read_registered
 
 COURSE = [(2017, 20, 35), (2017, 10, 33), (2017, 30, 35), (2017, 10, 33), (2017, 20, 35), (2017, 40, 53)]
@@ -59,7 +67,11 @@ def test_summaries_and_report(frames):
     assert [tuple(r) for r in by_state.collect()] == [(35, 30.0, 60.0, 3), (33, 22.0, 50.0, 2), (53, 22.0, None, 1)]
     whole = wide.agg(F.avg("nt_ger").alias("m"), F.count(F.lit(1)).alias("n")).first()
     assert (whole.m, whole.n) == (57.5, 6)
-    report = final_report_frame(wide, agg.state_summary_frame(wide), by_sex)
+    pairs = pair_sums(wide)
+    assert sorted(map(tuple, sex_summary_frame(pairs).collect()), key=repr) == sorted(map(tuple, by_sex.collect()), key=repr)
+    from_pairs = state_summary_from_pairs(pairs).orderBy(F.col("mean_age").desc_nulls_last(), "co_uf_curso")
+    assert [tuple(r) for r in from_pairs.collect()] == [(35, 30.0, 60.0, 3), (33, 22.0, 50.0, 2), (53, 22.0, None, 1)]
+    report = final_report_frame(pairs, state_summary_from_pairs(pairs), sex_summary_frame(pairs))
     assert sorted(tuple(r) for r in report.collect()) == sorted(
         [
             (33, "F", 1, 22.0, 50.0, 2, 28.0),
