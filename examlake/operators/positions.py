@@ -152,15 +152,41 @@ def _shared_stats(
 ) -> list[tuple[DataFrame, dict]]:
     """Statistics of every table from one aggregation and one small job.
 
-    With ``strict``, per-key counts are compared first and a difference raises.
+    With ``strict``, the same job also finds the first key whose counts differ
+    between tables, and a difference raises before anything else runs.
     """
+    n = len(frames)
     stats = key_stats(frames, key, order)
-    if strict:
-        _check_counts(stats, key, len(frames), names)
-    summaries = _summaries(stats, key)
-    return [
-        (stats.where(F.col("_frag") == i).drop("_frag"), summaries.get(i, _EMPTY)) for i in range(len(frames))
-    ]
+    per_key = stats.groupBy(key).agg(
+        *[F.sum(F.when(F.col("_frag") == i, F.col("_n"))).alias(f"n_{i}") for i in range(n)]
+    )
+    counts = [F.coalesce(F.col(f"n_{i}"), F.lit(0)) for i in range(n)]
+    differ = F.lit(False)
+    for c in counts[1:]:
+        differ = differ | (c != counts[0])
+    k = F.col(key)
+    # Smallest differing key, nulls first: order by (is not null, key).
+    first_bad = F.min(F.when(differ, F.struct(k.isNotNull().alias("_set"), k.alias("_k"), *[c.alias(f"c{i}") for i, c in enumerate(counts)])))
+    row = per_key.agg(
+        *[
+            F.struct(
+                F.sum(f"n_{i}").alias("total"),
+                F.count(f"n_{i}").alias("n_keys"),
+                F.max(f"n_{i}").alias("max_n"),
+                F.min(F.when(F.col(f"n_{i}").isNotNull(), k)).alias("kmin"),
+                F.max(F.when(F.col(f"n_{i}").isNotNull(), k)).alias("kmax"),
+            ).alias(f"s{i}")
+            for i in range(n)
+        ],
+        first_bad.alias("bad"),
+    ).first()
+    if strict and row["bad"] is not None:
+        labels = list(names or [f"table {i}" for i in range(n)])
+        bad = row["bad"]
+        detail = ", ".join(f"{label}={bad[f'c{i}']}" for i, label in enumerate(labels))
+        raise FragmentCountMismatch(f"course {bad['_k']} has different row counts across fragments: {detail}")
+    summaries = [row[f"s{i}"].asDict() if row[f"s{i}"]["n_keys"] else dict(_EMPTY) for i in range(n)]
+    return [(stats.where(F.col("_frag") == i).drop("_frag"), summaries[i]) for i in range(n)]
 
 
 class FragmentCountMismatch(ValueError):
