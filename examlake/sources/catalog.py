@@ -21,7 +21,8 @@ def catalog_register(spark: SparkSession, name: str, path: str) -> DataFrame:
     if spark.catalog.tableExists(name):
         if not _is_external(spark, name):
             raise ValueError(f"{name} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        quoted = ".".join(f"`{part}`" for part in name.split("."))
+        spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
