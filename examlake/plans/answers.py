@@ -98,15 +98,16 @@ def rasch_item_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return ans.rasch_item_difficulty(_answers(spark, root))
 
 
-def rasch_student_ability(spark: SparkSession, root: str) -> DataFrame:
+def rasch_student_ability(spark: SparkSession, root: str, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Each well-formed student's Rasch ability, looked up by key and raw score.
 
-    The ability table has at most (items + 1) rows per key, so it is broadcast.
+    The ability table has at most (items + 1) rows per answer key. It is
+    materialised with ``checkpoint()`` (so the fit runs once), counted, and
+    broadcast to the students only below ``broadcast_rows``.
     """
     raw = _answers(spark, root)
     n_pos = ans.key_length(raw)
     rows = ans.well_formed(raw).withColumn("raw_score", ans.correct_count(n_pos=n_pos).cast("int"))
-    abilities = ans.rasch_score_ability(_answers(spark, root))
-    return rows.join(F.broadcast(abilities.drop("n_students")), [ans.KEY, "raw_score"], "left").select(
-        "line_no", "co_curso", ans.KEY, "raw_score", "ability"
-    )
+    abilities = ans.rasch_score_ability(raw).drop("n_students").checkpoint()
+    side = F.broadcast(abilities) if abilities.count() <= broadcast_rows else abilities
+    return rows.join(side, [ans.KEY, "raw_score"], "left").select("line_no", "co_curso", ans.KEY, "raw_score", "ability")

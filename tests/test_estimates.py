@@ -100,3 +100,15 @@ def test_course_clusters_assign_every_course_with_features(spark, sf001):
     full = got.dropna(subset=["mean_score", "mean_age", "present_share"])
     assert full.cluster.notna().all() and full.cluster.nunique() <= 4
     assert len(got) == connect(sf001).execute("SELECT count(DISTINCT co_curso) + 1 FROM frag_scores").fetchone()[0]
+
+
+def test_student_abilities_follow_raw_scores(spark, sf001):
+    got = answers.rasch_student_ability(spark, sf001).toPandas()
+    counts = answers.student_correct_count(spark, sf001).toPandas()
+    assert len(got) == len(counts)
+    per = got.groupby(["ds_vt_gab_oce", "raw_score"]).ability.agg(["nunique", "first", "size"]).reset_index()
+    assert (per["nunique"] <= 1).all()
+    for _, grp in per.dropna(subset=["first"]).groupby("ds_vt_gab_oce"):
+        ordered = grp.sort_values("raw_score")["first"].to_numpy()
+        assert (np.diff(ordered) > 0).all()
+    assert got[got.raw_score == 0].ability.isna().all()
