@@ -97,8 +97,19 @@ def test_rasch_on_tables_gives_one_row_per_scored_item(spark, sf001):
 
 def test_course_clusters_assign_every_course_with_features(spark, sf001):
     got = students.course_clusters(spark, sf001).toPandas()
-    full = got.dropna(subset=["mean_score", "mean_age", "present_share"])
+    feats = ["mean_score", "mean_age", "present_share"]
+    full = got.dropna(subset=feats)
     assert full.cluster.notna().all() and full.cluster.nunique() <= 4
+    assert got[got[feats].isna().any(axis=1)].cluster.isna().all()
+    # Converged k-means: every course is nearest to the centre of its own cluster
+    # in the standardised feature space.
+    x = full[feats].to_numpy(dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = full.cluster.to_numpy(dtype=int)
+    centres = {c: z[labels == c].mean(axis=0) for c in np.unique(labels)}
+    dist = np.column_stack([((z - centres[c]) ** 2).sum(axis=1) for c in centres])
+    own = np.array([list(centres).index(c) for c in labels])
+    assert (dist[np.arange(len(z)), own] <= dist.min(axis=1) + 1e-6).mean() > 0.99
     assert len(got) == connect(sf001).execute("SELECT count(DISTINCT co_curso) + 1 FROM frag_scores").fetchone()[0]
 
 
