@@ -60,9 +60,18 @@ def test_least_squares_matches_numpy(spark):
     assert n == 500 and np.allclose(beta, want)
 
 
-def test_score_model_uses_scored_students(spark, sf001):
-    row = students.score_model_by_profile(spark, sf001).first()
-    assert row.n_rows > 0 and all(v is not None for v in (row.intercept, row.coef_age, row.coef_male))
+def test_score_model_matches_least_squares_on_the_zipped_students(spark, odd):
+    row = students.score_model_by_profile(spark, odd).first()
+    sql = students._zip_sql(
+        ("frag_scores", "s"), ("frag_profile", "p"), ("frag_age", "a"),
+        select="p.tp_sexo, a.nu_idade, " + students.score_sql("s.nt_ger") + " AS score",
+    )
+    z = connect(odd).execute(sql).df()
+    z = z[z.score.notna() & z.nu_idade.notna() & z.tp_sexo.isin(["F", "M"])]
+    x = np.column_stack([np.ones(len(z)), z.nu_idade.astype(float), (z.tp_sexo == "M").astype(float)])
+    want, *_ = np.linalg.lstsq(x, z.score.astype(float).to_numpy(), rcond=None)
+    assert row.n_rows == len(z)
+    assert np.allclose([row.intercept, row.coef_age, row.coef_male], want, rtol=1e-7, atol=1e-9)
 
 
 def test_rasch_recovers_simulated_difficulties(spark):
