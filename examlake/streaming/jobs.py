@@ -85,6 +85,8 @@ def scores_stream_quarantine_job(
 
     Rows with a null or numeric overall score go to ``out`` as (line_no,
     co_curso, score); rows with other text go unchanged to ``quarantine``.
+    Both sinks hold one ``batch_id=N`` folder per micro-batch, which a replayed
+    batch rewrites; reading a sink folder adds ``batch_id`` as a column.
     """
     stream = parquet_table_stream(spark, root, "frag_scores", max_files_per_trigger=max_files_per_trigger)
     text = F.col("nt_ger")
