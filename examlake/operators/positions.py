@@ -193,27 +193,11 @@ class FragmentCountMismatch(ValueError):
     """Raised when zipped tables disagree on a key's row count."""
 
 
-def _check_counts(stats: DataFrame, key: str, n_frames: int, names: Sequence[str] | None = None) -> None:
-    """Fail, naming a key, when the tables' per-key counts differ (from ``key_stats``)."""
-    names = list(names or [f"table {i}" for i in range(n_frames)])
-    counts = stats.groupBy(key).agg(
-        *[F.coalesce(F.sum(F.when(F.col("_frag") == i, F.col("_n"))), F.lit(0)).alias(f"n_{i}") for i in range(n_frames)]
-    )
-    differ = F.lit(False)
-    for i in range(1, n_frames):
-        differ = differ | (F.col(f"n_{i}") != F.col("n_0"))
-    bad = counts.where(differ).orderBy(F.col(key).asc_nulls_first()).limit(1).collect()
-    if bad:
-        row = bad[0]
-        detail = ", ".join(f"{n}={row[f'n_{i}']}" for i, n in enumerate(names))
-        raise FragmentCountMismatch(f"course {row[key]} has different row counts across fragments: {detail}")
-
-
 def check_key_counts(
     frames: Sequence[DataFrame], key: str = "co_curso", order: str = "line_no", names: Sequence[str] | None = None
 ) -> None:
     """Raise ``FragmentCountMismatch`` naming a key when the tables' per-key row counts differ."""
-    _check_counts(key_stats(frames, key, order), key, len(frames), names)
+    _shared_stats(frames, key, order, strict=True, names=names)
 
 
 def _block_window(order: str) -> Window:
