@@ -87,3 +87,24 @@ def test_numbered_zip_within_key_is_gap_free_on_disagreeing_fragments(spark, odd
     expected = _expected_numbers(got[["line_no", "co_curso"]])
     merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
     assert (merged.row_no == merged.row_no_got).all()
+
+
+def test_a_key_holding_a_third_of_the_rows_is_numbered_in_blocks(spark):
+    from examlake.operators.positions import _blocked
+
+    # Derived rows: key 7 holds a third of them; line numbers are unique with gaps.
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 400).cast("int").alias("k"),
+        (F.col("id") * 3 + 1).alias("t"),
+    )
+    blocked = _blocked(df, "k", "t", 1_000)
+    assert blocked.heavy
+    hot_blocks = blocked.rows.where(F.col("k") == 7).select("_pos_blk").distinct().count()
+    assert hot_blocks >= 10
+    got = global_row_number(df, "k", "t", "row_no", 1_000).toPandas()
+    ranks = rank_in_group(df, "k", "t", "rk", 1_000).toPandas()
+    pdf = df.toPandas().sort_values(["k", "t"])
+    want_no = dict(zip(pdf.t, range(1, len(pdf) + 1)))
+    want_rk = dict(zip(pdf.t, pdf.groupby("k").cumcount() + 1))
+    assert dict(zip(got.t, got.row_no)) == want_no
+    assert dict(zip(ranks.t, ranks.rk)) == want_rk
