@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions import int_text, is_param_number, param_number
-from examlake.sources import fresh_folder, parquet_overwrite
-from examlake.sources.tables import ITEM_COLUMNS, read_items
+from examlake.sources import csv_scan_strings, fresh_folder, parquet_overwrite
+from examlake.sources.tables import EXAM_ITEMS_SCHEMA, ITEM_COLUMNS, read_items
 
 INT_FIELDS = ("co_posicao", "co_prova", "tp_lingua", "in_item_adaptado")
 PARAM_FIELDS = ("nu_param_a", "nu_param_b", "nu_param_c")
@@ -130,8 +130,5 @@ def csv_to_parquet(spark: SparkSession, src: str, out: str, sep: str = ";") -> D
     Reads with the declared all-text schema (no inference: leading zeros and
     commas survive), replaces the folder ``out`` and returns the rows read back.
     """
-    from examlake.sources.delimited import csv_scan_strings
-    from examlake.sources.tables import EXAM_ITEMS_SCHEMA
-
     parquet_overwrite(csv_scan_strings(spark, src, sep, EXAM_ITEMS_SCHEMA), out)
     return spark.read.parquet(out)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions import score_number
-from examlake.operators import aggregates as agg
 from examlake.operators import relational as rel
 from examlake.operators.positions import (
     FragmentCountMismatch,
