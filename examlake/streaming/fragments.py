@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from examlake.operators.positions import global_row_number
@@ -62,30 +63,40 @@ _INT_DTYPES = {
 }
 
 
-def rank_fragment_stream(
+def start_rank_stream(
     spark: SparkSession, landing: str, name: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream one fragment's landed files into ``out`` with each line's rank in its course.
+) -> StreamingQuery:
+    """Start streaming one fragment's landed files into ``out`` with each line's rank in its course.
 
-    Processes what has landed and stops; rerunning with the same checkpoint
-    continues where it stopped, without losing or repeating a line.
+    The query processes what has landed and stops; restarting it with the same
+    checkpoint continues where it stopped, without losing or repeating a line.
     """
     schema = _ranked_schema(name)
     stream = parquet_table_stream(spark, landing, name, max_files_per_trigger=max_files_per_trigger)
     ranked = stream.groupBy("co_curso").applyInPandasWithState(
         _rank_course, schema, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    query = (
+    return (
         ranked.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(schema).parquet(out)
+
+
+def rank_fragment_stream(
+    spark: SparkSession, landing: str, name: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Rank one fragment's landed lines as a stream and return the ranked lines written so far."""
+    _finish(start_rank_stream(spark, landing, name, out, checkpoint, max_files_per_trigger))
+    return spark.read.schema(_ranked_schema(name)).parquet(out)
 
 
 def join_ranked(frames: list[DataFrame]) -> DataFrame:
@@ -105,11 +116,14 @@ def fragments_stream_ingest_job(
 
     Returns students complete so far, keyed by (co_curso, student_rank).
     """
-    ranked = [
-        rank_fragment_stream(spark, landing, name, f"{out}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
+    # The four fragments are independent streams: run them side by side.
+    queries = [
+        start_rank_stream(spark, landing, name, f"{out}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
         for name in FRAGMENT_ORDER
     ]
-    return join_ranked(ranked)
+    for query in queries:
+        _finish(query)
+    return join_ranked([spark.read.schema(_ranked_schema(name)).parquet(f"{out}/{name}") for name in FRAGMENT_ORDER])
 
 
 def number_streamed_wide(streamed: DataFrame) -> DataFrame:
