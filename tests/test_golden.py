@@ -135,3 +135,13 @@ def test_reregistering_an_overwritten_folder(spark, frames, tmp_path):
     catalog_register(spark, "golden_wide", path)
     got = read_registered(spark, "golden_wide")
     assert got.count() == 2 and "extra" in got.columns
+
+
+def test_state_summary_job_keeps_listed_codes_in_order(spark, frames, tmp_path):
+    from examlake.plans.jobs import state_summary_job
+
+    pairs = pair_sums(_wide(frames))
+    got = state_summary_job(pairs, str(tmp_path / "all"))
+    assert [r.co_uf_curso for r in got.collect()] == [35, 33, 53]
+    picked = state_summary_job(pairs, str(tmp_path / "picked"), codes=[33, 99])
+    assert [tuple(r) for r in picked.collect()] == [(33, 22.0, 50.0, 2)]
