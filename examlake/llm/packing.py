@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-#: Text bytes tokenised at once, and distinct words remembered by one task.
-CHUNK_BYTES = 8 << 20
+from examlake.llm.texts import gathered, slices
+
+#: Distinct words remembered by one Python worker.
 MAX_WORDS = 1_000_000
 #: Separators U+001C-U+001F split words in Arrow but not in the tokenizer; these
 #: noncharacters stand in for them while words are split.
@@ -105,17 +106,6 @@ class WordEncoder:
         return ids, ends[offsets[1:] - offsets[0]]
 
 
-def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a ragged array (row i: values[ends[i]:ends[i + 1]]) in the given order, and their ends."""
-    first = ends[rows]
-    sizes = ends[rows + 1] - first
-    out = np.zeros(len(rows) + 1, np.int64)
-    np.cumsum(sizes, out=out[1:])
-    at = np.repeat(first - out[:-1], sizes)
-    at += np.arange(len(at))
-    return values[at], out
-
-
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per Python worker: the words of earlier tasks stay known."""
     if path not in ENCODERS:
@@ -132,19 +122,6 @@ def binary_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
     return np.repeat(np.tile(powers, len(sizes)), counts.ravel()), counts.sum(1)
 
 
-def slices(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges holding up to ``most`` bytes of text each (a longer text stands alone)."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    at, held = 0, 0
-    for i, n in enumerate(sizes):
-        if held and held + n > most:
-            yield at, i
-            at, held = i, 0
-        held += int(n)
-    if at < len(sizes):
-        yield at, len(sizes)
-
-
 def pack_by_powers(
     docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
     end_id: int = 2, longest: int = 4096,
@@ -156,8 +133,8 @@ def pack_by_powers(
     (little-endian unsigned 32-bit tokens, the layout of a token file), ``doc_tokens``
     (with ``end_id``, which closes every document) and ``sequence_id`` (unique). A null
     text counts as an empty one, whose only token is ``end_id``. Other columns of ``docs``
-    are ignored. One pass over the text and no shuffle; memory is bounded by CHUNK_BYTES
-    or the longest document.
+    are ignored. One pass over the text and no shuffle; memory is bounded by a few MB
+    of text or the longest document.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
