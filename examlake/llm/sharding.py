@@ -88,14 +88,12 @@ def _difference_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def balanced_groups(groups: DataFrame, shards: int) -> DataFrame:
     """A shard for every group: (key, size) -> (key, shard), with near-equal total sizes."""
-    spark = groups.sparkSession
     first = staged(
         groups.select("key", "size").mapInPandas(
             _difference_groups(shards), "key bigint, size bigint, part bigint, column bigint"
         ), "shard-groups",
     )
     columns = first.groupBy("part", "column").agg(F.sum("size").alias("total"))
-    zeros = F.array_repeat(F.lit(0).cast("long"), shards)
     found = columns.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("column", "total"))).alias("m"))
     parts = found.select("part", F.transform(
         F.sequence(F.lit(0), F.lit(shards - 1)), lambda i: F.coalesce(F.col("m")[i.cast("long")], F.lit(0).cast("long"))
@@ -105,7 +103,7 @@ def balanced_groups(groups: DataFrame, shards: int) -> DataFrame:
         F.lit(0).cast("long"), F.lit(shards - 1).cast("long")).alias("places"))
     while (n := parts.count()) > 1:
         level = staged(
-            parts.repartition(-(-n // FAN_IN), "part").mapInPandas(
+            parts.coalesce(-(-n // FAN_IN)).mapInPandas(
                 _difference_parts, "part bigint, parent bigint, places array<bigint>, sums array<bigint>"
             ), "shard-level",
         )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.llm.buckets import ragged
+from examlake.llm.staging import staged
 
 LEAF = 256
 #: Rows of one tree, and queries that search it together.
@@ -82,6 +83,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
     long. Returns (query_id, rank from 1, id, score); equal scores rank by smaller id, and
     fewer rows than k give fewer results. Only vectors of the same width are compared.
     """
+    rows, queries = staged(rows.select("id", "vector"), "rows"), staged(queries.select("id", "vector"), "queries")
     shards = max(1, -(-rows.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 
@@ -112,10 +114,10 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
             search, "query_id bigint, id bigint, score bigint")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    at_home = searched(queries.withColumn("shard", F.col("home")).withColumn("floor", F.lit(None).cast("long")))
+    at_home = staged(searched(queries.withColumn("shard", F.col("home")).withColumn("floor", F.lit(None).cast("long"))), "top-k")
     if shards > 1:
-        kth = at_home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-        away = queries.join(kth, queries["id"] == kth["query_id"], "left").withColumn("shard", every(shards))
+        kth = at_home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+        away = queries.join(kth, "id", "left").withColumn("shard", every(shards))
         at_home = at_home.union(searched(away.where("shard <> home")))
     return at_home.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
