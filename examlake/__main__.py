@@ -41,12 +41,17 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("name")
     query.add_argument("root")
     query.add_argument("out")
+    convert = sub.add_parser("convert", help="convert delimited item text to Parquet")
+    convert.add_argument("source")
+    convert.add_argument("out")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("examlake").getOrCreate()
     if args.command == "refresh":
         report = jobs.lake_refresh_job(spark, args.landing, args.lake)
         print(f"report rows: {report.count()}")
+    elif args.command == "convert":
+        items.csv_to_parquet(spark, args.source, args.out)
     else:
         named_query(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
 

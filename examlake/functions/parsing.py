@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A score is digits with at most one ',' or '.' followed by digits.
-SCORE_PATTERN = r"^[0-9]+([.,][0-9]+)?$"
+# A score is digits with at most one ',' or '.' followed by digits. ("$" would also
+# match before a final line break.)
+SCORE_PATTERN = r"^[0-9]+([.,][0-9]+)?\z"
 # A calibration parameter may also carry a leading minus sign.
-PARAM_PATTERN = r"^-?[0-9]+([.,][0-9]+)?$"
+PARAM_PATTERN = r"^-?[0-9]+([.,][0-9]+)?\z"
 # Integer codes in the item file: digits only.
-INT_PATTERN = r"^[0-9]+$"
+INT_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

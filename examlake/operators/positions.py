@@ -258,8 +258,8 @@ def global_row_number(
     if n_seg > 1 and numeric and b.key_min is not None and b.key_max != b.key_min:
         # Two levels: running sums within key-range segments, plus each
         # segment's start from a running sum over at most n_seg + 1 totals.
-        lo, hi = F.lit(b.key_min), F.lit(b.key_max)
-        seg = F.when(k.isNull(), F.lit(-1)).otherwise(F.floor((k - lo) * F.lit(n_seg) / (hi - lo + F.lit(1))))
+        lo, hi = F.lit(b.key_min).cast("long"), F.lit(b.key_max).cast("long")
+        seg = F.when(k.isNull(), F.lit(-1)).otherwise(F.floor((k.cast("long") - lo) / (hi - lo + F.lit(1)) * F.lit(n_seg)))
         blocks = blocks.withColumn("_seg", seg.cast("long"))
         seg_tot = blocks.groupBy("_seg").agg(F.sum(_BN).alias("_seg_n"))
         seg_start = seg_tot.select(

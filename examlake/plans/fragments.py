@@ -15,7 +15,7 @@ from examlake.operators import quality
 from examlake.operators import relational as rel
 from examlake.operators.positions import drop_shared_columns as drop_shared, global_row_number as number_rows
 from examlake.operators.positions import positional_zip as zip_positions
-from examlake.plans.common import score_counts, score_sql
+from examlake.plans.common import score_sql
 from examlake.sources import fresh_folder, parquet_overwrite, parquet_scan as scan
 from examlake.sources.tables import FRAGMENT_ORDER, read_fragment, table_path
 
@@ -230,7 +230,10 @@ FROM g ORDER BY rank LIMIT 10
 def top_courses_by_score(spark: SparkSession, root: str, n: int = 10, min_scored: int = 30) -> DataFrame:
     """The ``n`` courses with the highest mean score among those with enough numeric scores."""
     s = read_fragment(spark, root, "frag_scores").where(F.col("co_curso").isNotNull())
-    g = score_counts(s.withColumn("score", score_number("nt_ger")), ["co_curso"])
+    # Exact sums: courses with the same scores in another order tie.
+    score = score_number("nt_ger")
+    g = s.groupBy("co_curso").agg(
+        (F.sum(score.cast("decimal(18,8)")).cast("double") / F.count(score)).alias("mean_score"), F.count(score).alias("n_scored"))
     g = g.where(F.col("n_scored") >= min_scored)
     order = [F.col("mean_score").desc(), F.col("co_curso").asc()]
     return rel.top_n(g, n, order).select("rank", "co_curso", "mean_score", "n_scored")

@@ -132,3 +132,17 @@ def test_student_abilities_follow_raw_scores(spark, sf001):
         ordered = grp.sort_values("raw_score")["first"].to_numpy()
         assert (np.diff(ordered) > 0).all()
     assert got[got.raw_score == 0].ability.isna().all()
+
+
+def test_item_everybody_got_right_gives_no_infinite_ability():
+    import pandas as pd
+
+    from examlake.operators.answers import _fit_rasch
+
+    # Made-up score groups of a three-item key; all students have the first item right.
+    groups = pd.DataFrame({
+        "ds_vt_gab_oce": "ABC", "raw_score": [1, 2, 3], "n_students": [4, 6, 5], "correct": [[4, 0, 0], [6, 4, 2], [5, 5, 5]],
+    })
+    items, scores = _fit_rasch(groups)
+    assert items["difficulty"].isna().tolist() == [True, False, False]
+    assert scores["ability"].isna().tolist() == [True, False, True]

@@ -31,3 +31,8 @@ def test_age_band_and_canonical(spark):
     assert [r.b for r in got] == ["<25", "<25", "25-29", "25-29", "30-39", "30-39", "40+", None]
     assert [r.c for r in got] == ["F", "F", "M", "M", None, "M", "F", "X"]
     assert df.select(F.count(age_band("a"))).first()[0] == 7
+
+
+def test_line_breaks_are_junk(spark):
+    rows = spark.createDataFrame([("45\n",), ("45,3\r\n",), ("45,3",)], "s string")
+    assert [r[0] for r in rows.select(score_number("s")).collect()] == [None, None, 45.3]

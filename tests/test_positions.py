@@ -108,3 +108,10 @@ def test_a_key_holding_a_third_of_the_rows_is_numbered_in_blocks(spark):
     want_rk = dict(zip(pdf.t, pdf.groupby("k").cumcount() + 1))
     assert dict(zip(got.t, got.row_no)) == want_no
     assert dict(zip(ranks.t, ranks.rk)) == want_rk
+
+
+def test_segments_over_the_whole_int_range(spark):
+    rows = [(k, i) for k in (-2_000_000_000, -5, 0, 7, 2_000_000_000) for i in range(4)]
+    df = spark.createDataFrame(rows, "k int, i long")
+    got = global_row_number(df, "k", "i", segment_rows=1).orderBy("row_no").collect()
+    assert [(r["k"], r["i"], r["row_no"]) for r in got] == [(*r, n + 1) for n, r in enumerate(rows)]
