@@ -53,29 +53,47 @@ class PieceCoder:
         # Words can be encoded by themselves if no piece has a space after another character.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self._apart: dict[tuple[str, str], bool] = {}
+        self._edges: dict[str, tuple[list, list] | None] = {}
         self._forget()
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {"": 0}
         self._known, self._ends = np.empty(0, np.int32), np.zeros(2, np.int64)
 
-    def merged(self, text: str) -> list[str]:
-        """The model's merges applied to a short text: the best-scored neighbours first."""
-        parts = list(text)
+    def edges(self, piece: str) -> tuple[list, list] | None:
+        """The first and the last part of a piece while its merges run, each with the scores of the
+        merge that makes it and of the one that ends it; nothing if the merges give no such piece."""
+        parts, never = list(piece), -np.inf
+        first, last = [[parts[0], np.inf, never]], [[parts[-1], np.inf, never]]
         while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
+            score, at = max((self.scores.get(a + b, never), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == never:
+                return None
             parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+            for seen, now in ((first, parts[0]), (last, parts[-1])):
+                if seen[-1][0] != now:
+                    seen[-1][2] = score
+                    seen.append([now, score, never])
+        return first, last
 
     def apart(self, left: str, right: str) -> bool:
         """Whether merging leaves these two neighbours as they are."""
-        key = (left, right)
-        if (known := self._apart.get(key)) is None:
-            if len(self._apart) > MAX_WORDS:
-                self._apart.clear()
-            known = self._apart[key] = self.merged(left + right) == ([left, right] if left else [right])
+        for piece in (left, right):
+            if piece and piece not in self._edges:
+                self._edges[piece] = self.edges(piece)
+        after = self._edges[right]
+        known = after is not None
+        if known and left:
+            score = self.scores.get
+            # A merge across the border comes before the one that would end either part.
+            for a, made_a, ends_a in self._edges[left][1]:
+                for b, made_b, ends_b in after[0]:
+                    s = score(a + b)
+                    if s is not None and ends_a < s <= made_a and ends_b <= s <= made_b:
+                        known = False
+        if len(self._apart) > MAX_WORDS:
+            self._apart.clear()
+        self._apart[left, right] = known
         return known
 
     def stream(self, text: str) -> Iterator[str]:
