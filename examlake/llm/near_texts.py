@@ -138,28 +138,30 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     keyed = source.withColumn("node", F.xxhash64("text"))
-    sampler = docs.sparkSession.sparkContext.broadcast(
-        Sampler(document_frequencies(source.select("text")), source.count()))  # a fixed size
+    frequencies = docs.sparkSession.sparkContext.broadcast(document_frequencies(source.select("text")))  # a fixed size
+    documents = source.count()
 
-    def sampled(batch: pa.RecordBatch, a: int, b: int):
+    def sampled(sampler: Sampler, batch: pa.RecordBatch, a: int, b: int):
         values, counts, starts = shingles(batch.column("text").slice(a, b - a))
         full = np.diff(starts) > 0
-        weights = sampler.value.weigh(values, counts)
-        samples = sampler.value.samples(values, weights, starts[:-1][full])
+        weights = sampler.weigh(values, counts)
+        samples = sampler.samples(values, weights, starts[:-1][full])
         return a + np.flatnonzero(full), values, weights, starts, full, samples
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(frequencies.value, documents)
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                rows, *_, samples = sampled(batch, a, b)
+                rows, *_, samples = sampled(sampler, batch, a, b)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").take(pa.array(rows)), pa.array(list(band_buckets(samples)), pa.list_(pa.int64()))],
                     ["node", "buckets"])
 
     def detailed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = Sampler(frequencies.value, documents)
         for batch in batches:
             for a, b in slices(batch.column("text")):
-                rows, values, weights, starts, full, samples = sampled(batch, a, b)
+                rows, values, weights, starts, full, samples = sampled(sampler, batch, a, b)
                 spans = list(zip(starts[:-1][full], starts[1:][full]))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("node").take(pa.array(rows)),
