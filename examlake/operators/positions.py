@@ -8,279 +8,203 @@ even a window partitioned by course leaves one task with that share.
 
 Positions are built instead from pieces that each stay small:
 
-1. Per key: row count and the range of the ordering column (partial
-   aggregation, so only one row per key and map task is shuffled).
-2. A key with more rows than ``block_rows`` is split into blocks: equal-width
-   ranges of the ordering column, so block order follows row order. Only these
-   heavy keys are broadcast, and their number is bounded by
-   ``total_rows / block_rows`` (at most ``MAX_HEAVY_BLOCKS``).
-3. ``row_number()`` runs over windows partitioned by (key, block), which no
-   longer depend on how large a key is.
-4. A block's start is the running sum of the counts of all blocks before it,
-   computed over the per-block counts only: first per segment of the key's
-   value range, then across segments.
-
-The ordering column must be numeric (it is the file position ``line_no``).
-Results do not depend on partitioning or split sizes.
+1. ``key_counts`` counts every key's rows in all tables at once (combined
+   map-side), sorts the counts by key and writes them to the checkpoint folder:
+   what follows reads them instead of the tables.
+2. A key with more rows than ``block_rows`` is split into blocks, ranges of the
+   ordering column. Where lines lie close together a range can still hold too
+   many of them; it is then split again between its own first and last line.
+3. ``row_number()`` runs over windows partitioned by (key, block), which do not
+   depend on how large a key or the table is.
+4. A row's rank in its key is that number plus the sizes of the key's earlier
+   blocks; its position in the table adds the rows of all earlier keys, summed
+   from the written counts: first within their partitions, then across them.
+
+The ordering column must be numeric (it is the file position ``line_no``); the
+key can be of any type that sorts. Results do not depend on partitioning or
+split sizes.
 """
 
 from __future__ import annotations
 
-import math
+import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest block of one key that a single window task sorts.
+# Largest block of one key that a single window task should sort.
 DEFAULT_BLOCK_ROWS = 250_000
-# Upper bound on the heavy-key table that is broadcast to every task.
-MAX_HEAVY_BLOCKS = 100_000
-# Block-offset tables up to this many rows are broadcast; larger ones are joined
-# by a shuffle on the same keys as the numbering window.
-BROADCAST_OFFSET_ROWS = 2_000_000
-# Target number of per-block rows summed by one task in the running sum.
-SEGMENT_ROWS = 1_000_000
+# Tables of counts or offsets up to this many rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
-_KC, _KN, _BLK = "_pos_kc", "_pos_kn", "_pos_blk"
-_NBLK, _TMIN, _TMAX = "_pos_nblk", "_pos_tmin", "_pos_tmax"
-_BN, _START = "_pos_bn", "_pos_start"
-_HELPERS = (_KC, _KN, _BLK, _NBLK, _TMIN, _TMAX, _BN, _START)
+_PART, _BLK, _IN_BLK = "_pos_part", "_pos_blk", "_pos_in_blk"
+_K, _B, _N, _LO, _HI = "_pos_key", "_pos_of", "_pos_n", "_pos_lo", "_pos_hi"
+_BEFORE, _FIRST = "_pos_before", "_pos_first"
+_HELPERS = (_BLK, _IN_BLK, _K, _B, _N, _LO, _HI, _BEFORE, _FIRST)
+_EARLIER = Window.unboundedPreceding, -1
 
 
-@dataclass(frozen=True)
-class _Blocked:
-    rows: DataFrame  # input rows plus _KC, _KN, _BLK (and _NBLK when heavy keys exist)
-    heavy: bool  # whether any key was split into blocks
-    n_keys: int
-    n_blocks: int  # rows of the per-block count table
-    key_min: object
-    key_max: object
-
-
-def _null_default(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.NumericType):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    raise TypeError(f"unsupported key type {dtype.simpleString()}")
+class FragmentCountMismatch(ValueError):
+    """Raised when zipped tables disagree on a key's row count."""
 
 
-def _block_rows_for(total: int, block_rows: int) -> int:
-    """Block size: at least ``block_rows``, and large enough to bound heavy keys."""
-    return max(block_rows, math.ceil(total / MAX_HEAVY_BLOCKS)) if total else block_rows
+@dataclass(frozen=True)
+class KeyCounts:
+    """Rows and range of the ordering column per key, for several tables."""
 
+    table: DataFrame  # _K, _PART and for table i: _N, _LO and _HI followed by i
+    keys: int
+    largest: list[int]  # rows of each table's largest key
 
-def key_stats(frames: Sequence[DataFrame], key: str, order: str) -> DataFrame:
-    """Per (table index, key): rows and the range of ``order``, for several tables at once.
+    def of(self, i: int) -> DataFrame:
+        """One table's counts."""
+        return self.table.select(_K, *[F.col(f"{c}{i}").alias(c) for c in (_N, _LO, _HI)])
 
-    One aggregation over the stacked key and order columns only, combined
-    map-side: one row per key and table crosses the shuffle.
-    """
-    tagged = None
-    for i, df in enumerate(frames):
-        part = df.select(F.lit(i).alias("_frag"), F.col(key), F.col(order))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return tagged.groupBy("_frag", key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias(_TMIN), F.max(order).alias(_TMAX)
-    )
+    def starts(self, rows: Column) -> DataFrame:
+        """Per key, the sum of ``rows`` over all earlier keys (nulls first)."""
+        sized = self.table.select(_K, _PART, rows.alias(_N))
+        parts = sized.groupBy(_PART).agg(F.sum(_N).alias(_N))
+        # One row per partition of the counts.
+        parts = parts.select(_PART, _sum_before(Window.orderBy(_PART)).alias(_BEFORE))
+        within = _sum_before(Window.partitionBy(_PART).orderBy(F.col(_K).asc_nulls_first()))
+        sized = sized.withColumn(_FIRST, within).join(F.broadcast(parts), _PART)
+        return sized.select(_K, (F.col(_BEFORE) + F.col(_FIRST)).alias(_FIRST))
 
 
-def _summaries(stats: DataFrame, key: str) -> dict[int, dict]:
-    """Totals, key counts, largest key and key range per table, in one small job."""
-    rows = stats.groupBy("_frag").agg(
-        F.sum("_n").alias("total"),
-        F.count(F.lit(1)).alias("n_keys"),
-        F.max("_n").alias("max_n"),
-        F.min(key).alias("kmin"),
-        F.max(key).alias("kmax"),
-    ).collect()
-    return {r["_frag"]: r.asDict() for r in rows}
+def _sum_before(window: Window) -> Column:
+    return F.coalesce(F.sum(_N).over(window.rowsBetween(*_EARLIER)), F.lit(0).cast("long"))
 
 
-_EMPTY = {"total": 0, "n_keys": 0, "max_n": 0, "kmin": None, "kmax": None}
+def _sized(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
-def _blocked(
-    df: DataFrame, key: str, order: str, block_rows: int, stats: DataFrame | None = None, summary: dict | None = None
-) -> _Blocked:
-    """Attach non-null key parts and a block number to every row.
-
-    ``stats`` and ``summary`` come from ``key_stats`` when several tables are
-    numbered together; otherwise one small job computes them for ``df``.
-    """
-    k, t = F.col(key), F.col(order)
-    if stats is None:
-        stats = key_stats([df], key, order)
-        summary = _summaries(stats, key).get(0, _EMPTY)
-        stats = stats.drop("_frag")
-    summary = summary or _EMPTY
-    total = int(summary["total"] or 0)
-    n_keys = int(summary["n_keys"] or 0)
-    max_n = int(summary["max_n"] or 0)
-    size = _block_rows_for(total, block_rows)
-
-    rows = df.withColumns({_KC: F.coalesce(k, _null_default(df.schema[key].dataType)), _KN: k.isNull()})
-    if max_n <= size:
-        rows = rows.withColumn(_BLK, F.lit(0).cast("long"))
-        return _Blocked(rows, False, n_keys, n_keys, summary["kmin"], summary["kmax"])
-
-    heavy = stats.where(F.col("_n") > size)
-    heavy_keys = heavy.select(
-        F.col(key).alias("_hk"),
-        F.ceil(F.col("_n") / F.lit(size)).cast("long").alias(_NBLK),
-        _TMIN,
-        _TMAX,
-    )
-    # At most total / size rows, which is at most MAX_HEAVY_BLOCKS: safe to broadcast.
-    rows = rows.join(F.broadcast(heavy_keys), k.eqNullSafe(F.col("_hk")), "left").drop("_hk")
-    span = F.col(_TMAX) - F.col(_TMIN) + F.lit(1)
-    blk = F.floor((t - F.col(_TMIN)) * F.col(_NBLK) / span).cast("long")
-    rows = rows.withColumn(
-        _BLK, F.when(F.col(_NBLK).isNull(), F.lit(0).cast("long")).otherwise(F.coalesce(blk, F.lit(-1).cast("long")))
-    ).drop(_TMIN, _TMAX)
-    extra = heavy.agg(F.sum(F.ceil(F.col("_n") / F.lit(size)) - 1).alias("extra")).first()["extra"]
-    return _Blocked(rows, True, n_keys, n_keys + int(extra or 0), summary["kmin"], summary["kmax"])
-
-
-def _shared_stats(
+def key_counts(
     frames: Sequence[DataFrame], key: str, order: str, strict: bool = False, names: Sequence[str] | None = None
-) -> list[tuple[DataFrame, dict]]:
-    """Statistics of every table from one aggregation and one small job.
+) -> KeyCounts:
+    """Count every key's rows in all ``frames``, reading only their key and order columns, once.
 
-    With ``strict``, the same job also finds the first key whose counts differ
-    between tables, and a difference raises before anything else runs.
+    With ``strict``, a key whose counts differ between the tables raises
+    ``FragmentCountMismatch``, which names the first such key.
     """
-    n = len(frames)
-    stats = key_stats(frames, key, order)
-    per_key = stats.groupBy(key).agg(
-        *[F.sum(F.when(F.col("_frag") == i, F.col("_n"))).alias(f"n_{i}") for i in range(n)]
-    )
-    counts = [F.coalesce(F.col(f"n_{i}"), F.lit(0)) for i in range(n)]
-    differ = F.lit(False)
-    for c in counts[1:]:
-        differ = differ | (c != counts[0])
-    k = F.col(key)
-    # Smallest differing key, nulls first: order by (is not null, key).
-    first_bad = F.min(F.when(differ, F.struct(k.isNotNull().alias("_set"), k.alias("_k"), *[c.alias(f"c{i}") for i, c in enumerate(counts)])))
-    row = per_key.agg(
-        *[
-            F.struct(
-                F.sum(f"n_{i}").alias("total"),
-                F.count(f"n_{i}").alias("n_keys"),
-                F.max(f"n_{i}").alias("max_n"),
-                F.min(F.when(F.col(f"n_{i}").isNotNull(), k)).alias("kmin"),
-                F.max(F.when(F.col(f"n_{i}").isNotNull(), k)).alias("kmax"),
-            ).alias(f"s{i}")
-            for i in range(n)
-        ],
-        first_bad.alias("bad"),
+    tables = range(len(frames))
+    tagged = [df.select(F.lit(i).alias(_PART), F.col(key).alias(_K), F.col(order).alias(_N)) for i, df in enumerate(frames)]
+    sums = []
+    for i in tables:
+        line = F.when(F.col(_PART) == i, F.col(_N))
+        sums += [F.count_if(F.col(_PART) == i).alias(f"{_N}{i}"), F.min(line).alias(f"{_LO}{i}"), F.max(line).alias(f"{_HI}{i}")]
+    counts = functools.reduce(DataFrame.unionByName, tagged).groupBy(_K).agg(*sums)
+    table = counts.orderBy(F.col(_K).asc_nulls_first()).withColumn(_PART, F.spark_partition_id()).checkpoint()
+
+    k, rows = F.col(_K), [F.col(f"{_N}{i}") for i in tables]
+    differ = functools.reduce(operator.or_, [n != rows[0] for n in rows], F.lit(False))
+    found = table.agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.array(*[F.coalesce(F.max(n), F.lit(0)) for n in rows]).alias("largest"),
+        F.min(F.when(differ, F.struct(k.isNotNull().alias("known"), k.alias("key"), F.array(*rows).alias("rows")))).alias("bad"),
     ).first()
-    if strict and row["bad"] is not None:
-        labels = list(names or [f"table {i}" for i in range(n)])
-        bad = row["bad"]
-        detail = ", ".join(f"{label}={bad[f'c{i}']}" for i, label in enumerate(labels))
-        raise FragmentCountMismatch(f"course {bad['_k']} has different row counts across fragments: {detail}")
-    summaries = [row[f"s{i}"].asDict() if row[f"s{i}"]["n_keys"] else dict(_EMPTY) for i in range(n)]
-    return [(stats.where(F.col("_frag") == i).drop("_frag"), summaries[i]) for i in range(n)]
-
-
-class FragmentCountMismatch(ValueError):
-    """Raised when zipped tables disagree on a key's row count."""
+    if strict and found["bad"] is not None:
+        labels = names or [f"table {i}" for i in tables]
+        detail = ", ".join(f"{label}={n}" for label, n in zip(labels, found["bad"]["rows"]))
+        raise FragmentCountMismatch(f"course {found['bad']['key']} has different row counts across fragments: {detail}")
+    return KeyCounts(table, found["keys"], found["largest"])
 
 
 def check_key_counts(
     frames: Sequence[DataFrame], key: str = "co_curso", order: str = "line_no", names: Sequence[str] | None = None
 ) -> None:
     """Raise ``FragmentCountMismatch`` naming a key when the tables' per-key row counts differ."""
-    _shared_stats(frames, key, order, strict=True, names=names)
+    key_counts(frames, key, order, strict=True, names=names)
 
 
-def _block_window(order: str) -> Window:
-    return Window.partitionBy(_KC, _KN, _BLK).orderBy(F.col(order).asc_nulls_first())
+def _in_blocks(df: DataFrame, key: str, order: str, counts: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows with their block, every block's size, and the number of blocks.
+
+    A block is the path of the ranges that a row lies in, so blocks sort like
+    their rows. Keys of up to ``block_rows`` rows keep the empty path. Rows that
+    share one value of ``order`` stay together.
+    """
+    whole = F.array().cast("array<bigint>")
+    lo, hi, line = (F.col(c).cast("double") for c in (_LO, _HI, order))
+    rows = df.withColumn(_BLK, whole)
+    large = counts.where((F.col(_N) > block_rows) & (hi > lo)).withColumn(_B, whole)
+    blocks, total, depth = counts.limit(0).select(_K, whole.alias(_B), _N, _LO, _HI), 0, 0
+    while found := large.count():
+        depth += 1
+        ranges = F.ceil(F.col(_N) / F.lit(block_rows))
+        # Lines without a position come first.
+        at = F.coalesce(F.least(F.floor((line - lo) / (hi - lo) * ranges), ranges - 1), F.lit(-1)).cast("bigint")
+        rows = rows.join(_sized(large, found), F.col(key).eqNullSafe(F.col(_K)) & (F.col(_BLK) == F.col(_B)), "left")
+        rows = rows.withColumn(_BLK, F.when(F.col(_B).isNull(), F.col(_BLK)).otherwise(F.concat(_BLK, F.array(at))))
+        rows = rows.drop(_K, _B, _N, _LO, _HI)
+        cells = rows.where(F.size(_BLK) == depth).groupBy(F.col(key).alias(_K), F.col(_BLK).alias(_B)).agg(
+            F.count(F.lit(1)).alias(_N), F.min(order).alias(_LO), F.max(order).alias(_HI)
+        ).checkpoint()
+        crowded = F.coalesce((F.col(_N) > 2 * block_rows) & (hi > lo), F.lit(False))
+        large, fitting = cells.where(crowded), cells.where(~crowded)
+        total += fitting.count()
+        blocks = blocks.unionByName(fitting)
+    return rows, blocks, total
+
+
+def _positions(
+    df: DataFrame, key: str, order: str, counts: KeyCounts, i: int, block_rows: int,
+    rank: str, number: str | None = None, rows_per_key: Column | None = None,
+) -> DataFrame:
+    """Append each row's rank in its key and, as ``number``, that rank plus ``rows_per_key`` of all earlier keys."""
+    split = counts.largest[i] > block_rows
+    rows, by, offsets, size = df, [key], None, 0
+    if split:
+        rows, blocks, size = _in_blocks(df, key, order, counts.of(i), block_rows)
+        by.append(_BLK)
+        offsets = blocks.select(_K, _B, _sum_before(Window.partitionBy(_K).orderBy(_B)).alias(_BEFORE))
+    if number:
+        starts, size = counts.starts(rows_per_key), size + counts.keys
+        if split:
+            # Every key as a whole, and the blocks of those that were split: a large key spreads over its blocks.
+            of_key = starts.withColumnRenamed(_K, _PART)
+            offsets = offsets.join(_sized(of_key, counts.keys), F.col(_K).eqNullSafe(F.col(_PART))).drop(_PART)
+            undivided = starts.select(_K, F.array().cast("array<bigint>").alias(_B), F.lit(0).cast("bigint").alias(_BEFORE), _FIRST)
+            offsets = offsets.unionByName(undivided)
+        else:
+            offsets = starts
+    rows = rows.withColumn(_IN_BLK, F.row_number().over(Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_first())).cast("bigint"))
+    if offsets is not None:
+        same = F.col(key).eqNullSafe(F.col(_K))
+        rows = rows.join(_sized(offsets, size), same & (F.col(_BLK) == F.col(_B)) if split else same, "left")
+    rows = rows.withColumn(rank, F.col(_IN_BLK) + F.coalesce(_BEFORE, F.lit(0)) if split else F.col(_IN_BLK))
+    if number:
+        rows = rows.withColumn(number, F.col(_FIRST) + F.col(rank))
+    return rows.drop(*_HELPERS)
 
 
 def rank_in_group(
-    df: DataFrame,
-    key: str,
-    order: str,
-    name: str = "rank_in_group",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    stats: tuple[DataFrame, dict] | None = None,
+    df: DataFrame, key: str, order: str, name: str = "rank_in_group", block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Append the 1-based rank of each row within its key, ordered by ``order``.
 
     Null keys form one group. Large keys are ranked in blocks, so no task sorts
-    more than about ``block_rows`` rows of one key.
+    many more than ``block_rows`` rows of one key.
     """
-    b = _blocked(df, key, order, block_rows, *(stats or (None, None)))
-    rows = b.rows
-    rn = F.row_number().over(_block_window(order)).cast("long")
-    if not b.heavy:
-        return rows.withColumn(name, rn).drop(*_HELPERS)
-    # Start of each block within its heavy key: a running sum over the block
-    # counts of heavy keys only (bounded like the heavy-key table).
-    counts = rows.where(F.col(_NBLK).isNotNull()).groupBy(_KC, _KN, _BLK).agg(F.count(F.lit(1)).alias(_BN))
-    within = Window.partitionBy(_KC, _KN).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(_KC, _KN, _BLK, F.coalesce(F.sum(_BN).over(within), F.lit(0)).alias(_START))
-    ranked = rows.join(F.broadcast(starts), [_KC, _KN, _BLK], "left")
-    return ranked.withColumn(name, F.coalesce(F.col(_START), F.lit(0)) + rn).drop(*_HELPERS)
+    return _positions(df, key, order, key_counts([df], key, order), 0, block_rows, name)
+
+
+def _numbered(df: DataFrame, key: str, order: str, counts: KeyCounts, i: int, name: str, block_rows: int) -> DataFrame:
+    return _positions(df, key, order, counts, i, block_rows, "_pos_rank", name, F.col(f"{_N}{i}")).drop("_pos_rank")
 
 
 def global_row_number(
-    df: DataFrame,
-    key: str,
-    order: str,
-    name: str = "row_no",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    stats: tuple[DataFrame, dict] | None = None,
-    segment_rows: int = SEGMENT_ROWS,
+    df: DataFrame, key: str, order: str, name: str = "row_no", block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """Append positions 1..N in order of ``key`` (nulls first), then ``order``.
 
     Equals ``row_number().over(Window.orderBy(key.asc_nulls_first(), order))``
-    without sending the table through one task: only one row per block reaches
-    the running sum, and when there are more than ``segment_rows`` blocks that
-    sum is split into key-range segments.
+    without sending the table through one task.
     """
-    b = _blocked(df, key, order, block_rows, *(stats or (None, None)))
-    rows = b.rows
-    k = F.col(key)
-    blocks = rows.groupBy(key, _KC, _KN, _BLK).agg(F.count(F.lit(1)).alias(_BN))
-
-    n_seg = max(1, math.ceil(b.n_blocks / segment_rows))
-    numeric = isinstance(df.schema[key].dataType, T.NumericType)
-    before = Window.unboundedPreceding, -1
-    if n_seg > 1 and numeric and b.key_min is not None and b.key_max != b.key_min:
-        # Two levels: running sums within key-range segments, plus each
-        # segment's start from a running sum over at most n_seg + 1 totals.
-        lo, hi = F.lit(b.key_min).cast("long"), F.lit(b.key_max).cast("long")
-        seg = F.when(k.isNull(), F.lit(-1)).otherwise(F.floor((k.cast("long") - lo) / (hi - lo + F.lit(1)) * F.lit(n_seg)))
-        blocks = blocks.withColumn("_seg", seg.cast("long"))
-        seg_tot = blocks.groupBy("_seg").agg(F.sum(_BN).alias("_seg_n"))
-        seg_start = seg_tot.select(
-            "_seg",
-            F.coalesce(F.sum("_seg_n").over(Window.orderBy("_seg").rowsBetween(*before)), F.lit(0)).alias("_seg_start"),
-        )
-        within = Window.partitionBy("_seg").orderBy(k.asc_nulls_first(), F.col(_BLK)).rowsBetween(*before)
-        offsets = (
-            blocks.withColumn("_within", F.coalesce(F.sum(_BN).over(within), F.lit(0)))
-            .join(F.broadcast(seg_start), "_seg")
-            .select(_KC, _KN, _BLK, (F.col("_seg_start") + F.col("_within")).alias(_START))
-        )
-    else:
-        # Few enough blocks for one running sum over the per-block counts.
-        within = Window.orderBy(k.asc_nulls_first(), F.col(_BLK)).rowsBetween(*before)
-        offsets = blocks.select(_KC, _KN, _BLK, F.coalesce(F.sum(_BN).over(within), F.lit(0)).alias(_START))
-    if b.n_blocks <= BROADCAST_OFFSET_ROWS:
-        offsets = F.broadcast(offsets)
-    numbered = rows.join(offsets, [_KC, _KN, _BLK], "inner")
-    rn = F.row_number().over(_block_window(order)).cast("long")
-    return numbered.withColumn(name, F.col(_START) + rn).drop(*_HELPERS)
+    return _numbered(df, key, order, key_counts([df], key, order), 0, name, block_rows)
 
 
 def drop_shared_columns(df: DataFrame, shared: Sequence[str]) -> DataFrame:
@@ -302,19 +226,22 @@ def positional_zip(
 
     Keys are not compared: the output is as long as the shortest fragment, and
     one missing line shifts every later pair. With ``strict``, per-key row
-    counts are compared first (from the same statistics the numbering uses) and
-    any difference raises ``FragmentCountMismatch`` naming a key (``names``
-    label the tables in the message); with equal counts, pairing by position
-    pairs the k-th rows of each key. The first fragment keeps all its columns
-    except ``order``; later ones also lose the ``shared`` columns. Columns keep
-    their stored types.
+    counts are compared first and any difference raises
+    ``FragmentCountMismatch`` naming a key (``names`` label the tables in the
+    message); with equal counts, pairing by position pairs the k-th rows of each
+    key, so the rows are paired by (key, rank) and only the first fragment is
+    numbered. The first fragment keeps all its columns except ``order``; later
+    ones also lose the ``shared`` columns. Columns keep their stored types.
     """
-    shared_stats = _shared_stats(frames, key, order, strict, names)
+    counts = key_counts(frames, key, order, strict, names)
+    if strict:
+        out = _zip_ranked(frames, key, order, shared, counts, block_rows, name).drop(order)
+        return out.select(name, *[c for c in out.columns if c != name])
     first, *rest = frames
-    out = global_row_number(first, key, order, name, block_rows, shared_stats[0]).drop(order)
+    out = _numbered(first, key, order, counts, 0, name, block_rows).drop(order)
     out = out.select(name, *[c for c in out.columns if c != name])
-    for frame, st in zip(rest, shared_stats[1:]):
-        numbered = global_row_number(frame, key, order, name, block_rows, st)
+    for i, frame in enumerate(rest, 1):
+        numbered = _numbered(frame, key, order, counts, i, name, block_rows)
         out = out.join(drop_shared_columns(numbered, [order, *shared]), name, "inner")
     return out
 
@@ -335,21 +262,25 @@ def zip_within_key(
     for its key has no partner and is dropped.
 
     ``number_as`` names a column of gap-free positions 1..N of the paired rows
-    by (key, first fragment's ``order``). The paired rows are a subset of the
-    first fragment, whose statistics (already computed) size the numbering, so
-    the zip is not evaluated an extra time for them.
+    by (key, first fragment's ``order``).
     """
-    rank = "_zip_rank"
-    shared_stats = _shared_stats(frames, key, order)
+    return _zip_ranked(frames, key, order, shared, key_counts(frames, key, order), block_rows, number_as)
+
+
+def _zip_ranked(
+    frames: Sequence[DataFrame], key: str, order: str, shared: Sequence[str], counts: KeyCounts, block_rows: int,
+    number: str | None,
+) -> DataFrame:
+    rank, right_key, right_rank = "_zip_rank", "_zip_key", "_zip_rank_r"
     first, *rest = frames
-    out = rank_in_group(first, key, order, rank, block_rows, shared_stats[0])
-    for frame, st in zip(rest, shared_stats[1:]):
-        right = rank_in_group(frame, key, order, rank, block_rows, st)
-        right = right.drop(order, *[c for c in shared if c != key]).withColumnRenamed(key, "_zip_key")
-        right = right.withColumnRenamed(rank, "_zip_rank_r")
-        cond = F.col(key).eqNullSafe(F.col("_zip_key")) & (F.col(rank) == F.col("_zip_rank_r"))
-        out = out.join(right, cond, "inner").drop("_zip_key", "_zip_rank_r")
-    out = out.drop(rank)
-    if number_as:
-        out = global_row_number(out, key, order, number_as, block_rows, shared_stats[0])
-    return out
+    # The paired rows of a key are its first ones, as many as the shortest fragment has:
+    # positions follow from the counts, before any row is paired.
+    paired = [F.col(f"{_N}{i}") for i in range(len(frames))]
+    paired = F.least(*paired) if rest else paired[0]
+    out = _positions(first, key, order, counts, 0, block_rows, rank, number, paired)
+    for i, frame in enumerate(rest, 1):
+        right = _positions(frame, key, order, counts, i, block_rows, right_rank)
+        right = right.drop(order, *[c for c in shared if c != key]).withColumnRenamed(key, right_key)
+        cond = F.col(key).eqNullSafe(F.col(right_key)) & (F.col(rank) == F.col(right_rank))
+        out = out.join(right, cond, "inner").drop(right_key, right_rank)
+    return out.drop(rank)

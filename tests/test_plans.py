@@ -4,7 +4,8 @@ import re
 
 from examlake.operators.positions import global_row_number
 from examlake.plans import fragments, students
-from examlake.sources.tables import read_fragment
+from examlake.plans.jobs import build_wide
+from examlake.sources.tables import FRAGMENT_ORDER, read_fragment
 
 
 def _plan(df) -> str:
@@ -41,7 +42,7 @@ def test_windows_are_partitioned(spark, sf001):
     plan = _plan(global_row_number(df, "co_curso", "line_no", block_rows=100))
     windows = [l for l in plan.splitlines() if "Window [" in l]
     raw = [w for w in windows if "row_number()" in w]
-    assert raw and all("_pos_kc" in w and "_pos_blk" in w for w in raw)
+    assert raw and all("co_curso" in w and "_pos_blk" in w for w in raw)
 
 
 def test_zip_queries_read_only_used_columns(spark, sf001):
@@ -53,3 +54,9 @@ def test_zip_queries_read_only_used_columns(spark, sf001):
 def test_code_filter_reaches_the_scan(spark, sf001):
     plan = _plan(fragments.filter_codes(spark, sf001))
     assert "PushedFilters: [IsNotNull(co_uf_curso), In(co_uf_curso, [3201,3202])]" in plan or "In(co_uf_curso" in plan
+
+
+def test_report_zip_reads_each_fragment_once(spark, sf001):
+    frames = [read_fragment(spark, sf001, name) for name in FRAGMENT_ORDER]
+    for strict in (True, False):
+        assert _plan(build_wide(frames, strict)).count("FileScan parquet") == len(frames)

@@ -2,7 +2,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators.positions import global_row_number, positional_zip, rank_in_group, zip_within_key
+from examlake.operators.positions import (
+    _in_blocks,
+    global_row_number,
+    key_counts,
+    positional_zip,
+    rank_in_group,
+    zip_within_key,
+)
 from examlake.sources.tables import FRAGMENT_ORDER, read_fragment
 
 
@@ -62,11 +69,11 @@ def test_truncated_zip_shifts_later_pairs(spark, sf0001):
     assert zipped.where(F.col("co_curso").eqNullSafe(F.col("score_course"))).count() < n - 1
 
 
-@pytest.mark.parametrize("segment_rows", [1, 40])
-def test_segmented_running_sum(spark, odd, segment_rows):
+@pytest.mark.parametrize("block_rows", [1, 40])
+def test_numbering_in_tiny_blocks(spark, odd, block_rows):
     df = read_fragment(spark, odd, "frag_scores").select("line_no", "co_curso")
     expected = _expected_numbers(df.toPandas())
-    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=300, segment_rows=segment_rows).toPandas()
+    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=block_rows).toPandas()
     merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
     assert len(merged) == len(expected) == len(got)
     assert (merged.row_no == merged.row_no_got).all()
@@ -75,7 +82,7 @@ def test_segmented_running_sum(spark, odd, segment_rows):
 def test_hot_course_split_at_larger_scale(spark, data_dir):
     df = read_fragment(spark, f"{data_dir}/sf0.1", "frag_course").select("line_no", "co_curso")
     expected = _expected_numbers(df.toPandas())
-    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=5000, segment_rows=1000).toPandas()
+    got = global_row_number(df, "co_curso", "line_no", "row_no", block_rows=5000).toPandas()
     merged = expected.merge(got, on="line_no", suffixes=("", "_got"))
     assert len(merged) == len(expected) and (merged.row_no == merged.row_no_got).all()
 
@@ -90,17 +97,15 @@ def test_numbered_zip_within_key_is_gap_free_on_disagreeing_fragments(spark, odd
 
 
 def test_a_key_holding_a_third_of_the_rows_is_numbered_in_blocks(spark):
-    from examlake.operators.positions import _blocked
-
     # Derived rows: key 7 holds a third of them; line numbers are unique with gaps.
     df = spark.range(30_000).select(
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 400).cast("int").alias("k"),
         (F.col("id") * 3 + 1).alias("t"),
     )
-    blocked = _blocked(df, "k", "t", 1_000)
-    assert blocked.heavy
-    hot_blocks = blocked.rows.where(F.col("k") == 7).select("_pos_blk").distinct().count()
-    assert hot_blocks >= 10
+    rows, _, _ = _in_blocks(df, "k", "t", key_counts([df], "k", "t").of(0), 1_000)
+    hot_blocks = rows.where(F.col("k") == 7).groupBy("_pos_blk").count()
+    assert hot_blocks.count() >= 10
+    assert hot_blocks.agg(F.max("count")).first()[0] <= 2_000
     got = global_row_number(df, "k", "t", "row_no", 1_000).toPandas()
     ranks = rank_in_group(df, "k", "t", "rk", 1_000).toPandas()
     pdf = df.toPandas().sort_values(["k", "t"])
@@ -110,8 +115,25 @@ def test_a_key_holding_a_third_of_the_rows_is_numbered_in_blocks(spark):
     assert dict(zip(ranks.t, ranks.rk)) == want_rk
 
 
-def test_segments_over_the_whole_int_range(spark):
+def test_keys_over_the_whole_int_range(spark):
     rows = [(k, i) for k in (-2_000_000_000, -5, 0, 7, 2_000_000_000) for i in range(4)]
     df = spark.createDataFrame(rows, "k int, i long")
-    got = global_row_number(df, "k", "i", segment_rows=1).orderBy("row_no").collect()
+    got = global_row_number(df, "k", "i", block_rows=1).orderBy("row_no").collect()
     assert [(r["k"], r["i"], r["row_no"]) for r in got] == [(*r, n + 1) for n, r in enumerate(rows)]
+
+
+def test_blocks_follow_where_the_lines_lie(spark):
+    # One key with 20,000 adjacent lines, some far away and one at the end of the number range.
+    near, far = spark.range(20_000), spark.range(1 << 40, (1 << 40) + 5_000)
+    last = spark.range(1).select(F.lit((1 << 63) - 1).alias("id"))
+    df = near.union(far).union(last).select(F.lit("x").alias("k"), F.col("id").alias("t"))
+    rows, blocks, n = _in_blocks(df, "k", "t", key_counts([df], "k", "t").of(0), 1_000)
+    assert rows.groupBy("_pos_blk").count().agg(F.max("count")).first()[0] <= 2_000
+    assert n == blocks.count() <= 60
+    got = [r.row_no for r in global_row_number(df, "k", "t", block_rows=1_000).orderBy("t").collect()]
+    assert got == list(range(1, 25_002))
+
+
+def test_numbering_an_empty_table(spark):
+    df = spark.createDataFrame([], "k int, t long")
+    assert global_row_number(df, "k", "t").count() == rank_in_group(df, "k", "t").count() == 0
