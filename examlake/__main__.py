@@ -1,5 +1,6 @@
-"""Command line: run the refresh or one named query against a folder of tables.
+"""Command line: land text files, run the refresh or one named query against a folder of tables.
 
+    python -m examlake land TEXT LANDING
     python -m examlake refresh LANDING LAKE
     python -m examlake query NAME ROOT OUT
 
@@ -15,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from examlake.plans import answers, fragments, items, jobs, students
+from examlake.plans import answers, fragments, items, jobs, landing, students
 from examlake.streaming import fragments as fragment_streams
 from examlake.streaming import jobs as streams
 
@@ -44,12 +45,17 @@ def main(argv: list[str] | None = None) -> None:
     convert = sub.add_parser("convert", help="convert delimited item text to Parquet")
     convert.add_argument("source")
     convert.add_argument("out")
+    land = sub.add_parser("land", help="convert folders of delimited fragment files to the Parquet tables that jobs read")
+    land.add_argument("text")
+    land.add_argument("landing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("examlake").getOrCreate()
     if args.command == "refresh":
         report = jobs.lake_refresh_job(spark, args.landing, args.lake)
         print(f"report rows: {report.count()}")
+    elif args.command == "land":
+        landing.land_fragments_job(spark, args.text, args.landing)
     elif args.command == "convert":
         items.csv_to_parquet(spark, args.source, args.out)
     else:

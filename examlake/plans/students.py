@@ -165,7 +165,8 @@ def inner_join_using(spark: SparkSession, root: str) -> DataFrame:
     the few state keys never meet a shuffle: the join broadcasts them.
     Students with a null state find no partner and are dropped.
     """
-    s = students(spark, root, {_C: ["co_uf_curso"], _A: ["nu_idade"]})
+    # Written once: the means and the rows both need the zipped students.
+    s = students(spark, root, {_C: ["co_uf_curso"], _A: ["nu_idade"]}).drop("co_curso").checkpoint()
     means = agg.mean_age_by_state(s).checkpoint()
     rows = s.select("co_uf_curso", "line_no")
     return rel.inner_join_using(rows, means, ["co_uf_curso"]).select("co_uf_curso", "line_no", "mean_age")
@@ -239,7 +240,8 @@ def course_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
         F.avg(F.col("nu_idade").cast("double")).alias("mean_age"),
         F.avg((F.col("tp_pres") == 555).cast("double")).alias("present_share"),
     )
-    return kmeans_clusters(feats, ["mean_score", "mean_age", "present_share"], k=k)
+    # One row per course, written once for the scaling, the fit and the assignment.
+    return kmeans_clusters(feats.checkpoint(), ["mean_score", "mean_age", "present_share"], k=k)
 
 
 MEAN_AGE_BY_CANONICAL_SEX_SQL = f"""

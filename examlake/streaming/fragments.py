@@ -2,82 +2,34 @@
 
 Fragment files land independently; a student is complete once the k-th line
 of their course has arrived in all four fragments. Each fragment is streamed
-on its own: a stateful pandas step per course numbers the course's lines in
-arrival order, keeping only a running line count per course in the
-checkpointed state store, and appends the ranked lines to that fragment's
-sink. Lines waiting for partners therefore sit in the sinks, not in state, so
-a lagging fragment never makes a course's state grow. Students are the join
-of the four ranked sinks on (course, rank), which spreads a large course over
-many partitions. Lines of one fragment must land in file order (a later file
-of a fragment holds later lines), as the landing process writes them.
-
-The ranked students carry no global position, which needs every course;
-``number_streamed_wide`` adds ``row_no`` in batch, giving the table
-``ingest_fragments`` writes. One micro-batch's lines of a course go through
-one task; ``max_files_per_trigger`` bounds a micro-batch.
+on its own into a table of landed lines, exactly once and without any state.
+Students are then paired from these tables as in the batch ingest, by rank in
+their course. Ranks are taken when the tables are read, so files of a fragment
+may land in any order; until all have landed, pairs and positions are provisional.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from examlake.operators.positions import global_row_number
-from examlake.plans.jobs import INGEST_FRAGMENTS_SQL, WIDE_COLUMNS, type_scores
+from examlake.plans.jobs import INGEST_FRAGMENTS_SQL, build_wide
 from examlake.sources import fresh_folder
 from examlake.sources.tables import FRAGMENT_ORDER, FRAGMENT_SCHEMAS
 from examlake.streaming.sources import parquet_table_stream
 
-RANK = "student_rank"
-COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
-
-
-def _ranked_schema(name: str) -> T.StructType:
-    return T.StructType([*FRAGMENT_SCHEMAS[name].fields, T.StructField(RANK, T.LongType())])
-
-
-def _rank_course(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number one course's newly landed lines after those seen in earlier batches."""
-    seen = int(state.get[0]) if state.exists else 0
-    batch = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-    batch[RANK] = range(seen + 1, seen + len(batch) + 1)
-    state.update((seen + len(batch),))
-    for c in batch.columns:
-        if c in _INT_DTYPES:
-            batch[c] = batch[c].astype(_INT_DTYPES[c])
-    yield batch
 
-
-# Nullable pandas dtypes of the integer columns (plain ints cannot hold nulls).
-_INT_DTYPES = {
-    f.name: "Int64" if isinstance(f.dataType, T.LongType) else "Int32"
-    for name in FRAGMENT_ORDER
-    for f in _ranked_schema(name).fields
-    if isinstance(f.dataType, (T.IntegerType, T.LongType))
-}
-
-
-def start_rank_stream(
+def start_landing_stream(
     spark: SparkSession, landing: str, name: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Start streaming one fragment's landed files into ``out`` with each line's rank in its course.
+    """Start streaming one fragment's landed files into the table ``out``.
 
     The query processes what has landed and stops; restarting it with the same
     checkpoint continues where it stopped, without losing or repeating a line.
     """
-    schema = _ranked_schema(name)
     stream = parquet_table_stream(spark, landing, name, max_files_per_trigger=max_files_per_trigger)
-    ranked = stream.groupBy("co_curso").applyInPandasWithState(
-        _rank_course, schema, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     return (
-        ranked.writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -91,53 +43,29 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def rank_fragment_stream(
-    spark: SparkSession, landing: str, name: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Rank one fragment's landed lines as a stream and return the ranked lines written so far."""
-    _finish(start_rank_stream(spark, landing, name, out, checkpoint, max_files_per_trigger))
-    return spark.read.schema(_ranked_schema(name)).parquet(out)
-
-
-def join_ranked(frames: list[DataFrame]) -> DataFrame:
-    """Students from the ranked fragments: rows sharing (course, rank) in all four."""
-    out = frames[0]
-    for frame in frames[1:]:
-        right = frame.drop("line_no", "nu_ano").withColumnsRenamed({"co_curso": "_c", RANK: "_r"})
-        cond = F.col("co_curso").eqNullSafe(F.col("_c")) & (F.col(RANK) == F.col("_r"))
-        out = out.join(right, cond, "inner").drop("_c", "_r")
-    return out
-
-
 def fragments_stream_ingest_job(
     spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Rank each landed fragment as a stream, then pair the ranked lines into students.
+    """Stream each fragment's new files, then pair all landed lines into the typed wide table.
 
-    Returns students complete so far, keyed by (co_curso, student_rank).
+    Returns the students complete so far.
     """
     # The four fragments are independent streams: run them side by side.
     queries = [
-        start_rank_stream(spark, landing, name, f"{out}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
+        start_landing_stream(spark, landing, name, f"{out}/{name}", f"{checkpoint}/{name}", max_files_per_trigger)
         for name in FRAGMENT_ORDER
     ]
     for query in queries:
         _finish(query)
-    return join_ranked([spark.read.schema(_ranked_schema(name)).parquet(f"{out}/{name}") for name in FRAGMENT_ORDER])
-
-
-def number_streamed_wide(streamed: DataFrame) -> DataFrame:
-    """The streamed students as the typed wide table: row_no by course then rank, scores as doubles."""
-    numbered = global_row_number(streamed, "co_curso", "student_rank", "row_no")
-    return type_scores(numbered).select(*WIDE_COLUMNS)
+    frames = [spark.read.schema(FRAGMENT_SCHEMAS[name]).parquet(f"{out}/{name}") for name in FRAGMENT_ORDER]
+    return build_wide(frames, strict=False)
 
 
-# The streamed and numbered table equals the batch ingest's wide table.
+# Once all files have landed, the streamed table equals the batch ingest's wide table.
 FRAGMENTS_STREAM_INGEST_SQL = INGEST_FRAGMENTS_SQL
 
 
 def fragments_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The four fragments ingested as streams, then numbered into the wide table."""
+    """The four fragments ingested as streams into the wide table."""
     base = fresh_folder(spark, "fragments_stream_ingest")
-    streamed = fragments_stream_ingest_job(spark, root, f"{base}/students", f"{base}/checkpoint")
-    return number_streamed_wide(streamed)
+    return fragments_stream_ingest_job(spark, root, f"{base}/students", f"{base}/checkpoint")

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from examlake.plans import jobs
@@ -89,19 +90,37 @@ def test_refresh_twice_and_after_a_stop_gives_the_same_tables(spark, sf0001, tmp
     assert _rows(spark.table("exam_wide")) == wide_first
 
 
+def test_refresh_recovers_from_a_stop_after_any_step(spark, sf0001, tmp_path, monkeypatch):
+    want = _rows(jobs.lake_refresh_job(spark, sf0001, str(tmp_path / "clean")))
+    lake = str(tmp_path / "lake")
+    for step in ("ingest_fragments_job", "pair_sums_job", "sex_summary_job", "state_summary_job", "final_report_job"):
+        done = getattr(jobs, step)
+
+        def stop(*args, done=done, **kwargs):
+            done(*args, **kwargs)
+            raise InterruptedError
+
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, step, stop)
+            with pytest.raises(InterruptedError):
+                jobs.lake_refresh_job(spark, sf0001, lake)
+        assert _rows(jobs.lake_refresh_job(spark, sf0001, lake)) == want
+
+
 def test_fragment_streams_zip_like_the_batch_ingest(spark, sf0001, tmp_path):
     from examlake.plans.jobs import INGEST_FRAGMENTS_SQL
     from examlake.sources.tables import FRAGMENT_ORDER
-    from examlake.streaming.fragments import fragments_stream_ingest_job, number_streamed_wide
+    from examlake.streaming.fragments import fragments_stream_ingest_job
 
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
-    # Each fragment lands in two files in line order; the first files of only
-    # two fragments have arrived when the stream first runs.
+    # Each fragment lands in two files, one of them with its later lines first; the
+    # first files of only two fragments have arrived when the stream first runs.
     halves = {}
     for name in FRAGMENT_ORDER:
         df = read_fragment(spark, sf0001, name)
         cut = df.approxQuantile("line_no", [0.5], 0.0)[0]
         halves[name] = (df.where(F.col("line_no") <= cut), df.where(F.col("line_no") > cut))
+    halves["frag_age"] = halves["frag_age"][::-1]
     for name in FRAGMENT_ORDER[:2]:
         halves[name][0].coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
     for name in FRAGMENT_ORDER[2:]:
@@ -115,8 +134,7 @@ def test_fragment_streams_zip_like_the_batch_ingest(spark, sf0001, tmp_path):
     for name in FRAGMENT_ORDER:
         halves[name][1].coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
     streamed = fragments_stream_ingest_job(spark, landing, out, ck, max_files_per_trigger=1)
-    got = number_streamed_wide(streamed).toPandas()
-    assert_same(got, connect(sf0001).execute(INGEST_FRAGMENTS_SQL).df())
+    assert_same(streamed.toPandas(), connect(sf0001).execute(INGEST_FRAGMENTS_SQL).df())
 
 
 def test_inferred_scan_reads_other_encodings_and_keeps_score_text(spark, tmp_path):
