@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from examlake.plans import answers, fragments, items, jobs, landing, students
+from examlake.plans import answers, fragments, grades, items, jobs, landing, students
 from examlake.streaming import fragments as fragment_streams
 from examlake.streaming import jobs as streams
 
-MODULES = (students, fragments, items, answers, jobs, streams, fragment_streams)
+MODULES = (students, fragments, grades, items, answers, jobs, streams, fragment_streams)
 
 
 def named_query(name: str):

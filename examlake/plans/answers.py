@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions import canonical_code
 from examlake.operators import answers as ans
+from examlake.plans.common import ranked_sql, students
 from examlake.sources.tables import read_fragment
 
 _WELL_FORMED = "ds_vt_esc_oce IS NOT NULL AND length(ds_vt_esc_oce) = length(ds_vt_gab_oce)"
@@ -111,3 +113,29 @@ def rasch_student_ability(spark: SparkSession, root: str, broadcast_rows: int =
     abilities = ans.rasch_score_ability(raw).drop("n_students").checkpoint()
     side = F.broadcast(abilities) if abilities.count() <= broadcast_rows else abilities
     return rows.join(side, [ans.KEY, "raw_score"], "left").select("line_no", "co_curso", ans.KEY, "raw_score", "ability")
+
+
+ITEM_BIAS_BY_SEX_SQL = f"""
+WITH {ranked_sql('frag_scores', 's')}, {ranked_sql('frag_profile', 'p')},
+u AS (SELECT s.line_no, s.ds_vt_gab_oce, s.ds_vt_esc_oce, upper(trim(p.tp_sexo)) AS sex
+      FROM s JOIN p ON s.co_curso IS NOT DISTINCT FROM p.co_curso AND s.k = p.k
+      WHERE {_WELL_FORMED} AND upper(trim(p.tp_sexo)) IN ('F', 'M')),
+v AS (SELECT *, row_number() OVER () AS student FROM u),
+c AS (SELECT student, sex, ds_vt_gab_oce, CAST(i AS INTEGER) AS item_pos,
+             CAST(substr(ds_vt_gab_oce, i::INTEGER, 1) = substr(ds_vt_esc_oce, i::INTEGER, 1) AS INTEGER) AS x
+      FROM v, range(1, 28) r(i) WHERE i <= length(ds_vt_gab_oce) AND substr(ds_vt_gab_oce, i::INTEGER, 1) <> 'X'),
+t AS (SELECT *, sum(x) OVER (PARTITION BY student) AS total FROM c),
+g AS (SELECT ds_vt_gab_oce, item_pos, total, count(*) AS n, count(*) FILTER (sex = 'F') AS f, count(*) FILTER (sex = 'M') AS m,
+             count(*) FILTER (sex = 'F' AND x = 1) AS fx, count(*) FILTER (sex = 'M' AND x = 1) AS mx
+      FROM t GROUP BY ALL)
+SELECT ds_vt_gab_oce, item_pos, CAST(sum(f) AS BIGINT) AS n_female, CAST(sum(m) AS BIGINT) AS n_male,
+       CASE WHEN sum((m - mx) * fx / n) > 0 THEN sum(mx * (f - fx) / n) / sum((m - mx) * fx / n) END AS odds_ratio
+FROM g GROUP BY ds_vt_gab_oce, item_pos
+"""
+
+
+def item_bias_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """How much each item favours men over women of equal total score (odds ratio)."""
+    s = students(spark, root, {"frag_scores": [ans.KEY, ans.ANSWERS], "frag_profile": ["tp_sexo"]})
+    s = s.select(ans.KEY, ans.ANSWERS, canonical_code("tp_sexo").alias("sex"))
+    return ans.item_bias(s, "sex", reference="M", focal="F").withColumnsRenamed({"n_focal": "n_female", "n_ref": "n_male"})

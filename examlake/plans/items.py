@@ -132,3 +132,38 @@ def csv_to_parquet(spark: SparkSession, src: str, out: str, sep: str = ";") -> D
     """
     parquet_overwrite(csv_scan_strings(spark, src, sep, EXAM_ITEMS_SCHEMA), out)
     return spark.read.parquet(out)
+
+
+BOOKLET_INFORMATION_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM exam_items),
+p AS (SELECT co_prova, sg_area, {_PARAM.format(c='nu_param_a')} AS a, {_PARAM.format(c='nu_param_b')} AS b,
+             {_PARAM.format(c='nu_param_c')} AS c FROM d WHERE tx_gabarito IS DISTINCT FROM 'X'),
+z AS (SELECT *, a * (t - b) AS z FROM p, (SELECT CAST(unnest(range(-4, 5)) AS INTEGER) AS t)
+      WHERE a > 0 AND b IS NOT NULL AND c >= 0 AND c < 1)
+SELECT co_prova, sg_area, t AS ability, count(*) AS n_items, sum(c + (1 - c) / (1 + exp(-z))) AS expected_correct,
+       sum(a * a * (1 - c) / ((c + exp(z)) * (1 + exp(-z)) ** 2)) AS information,
+       1 / sqrt(sum(a * a * (1 - c) / ((c + exp(z)) * (1 + exp(-z)) ** 2))) AS std_error
+FROM z GROUP BY co_prova, sg_area, t
+"""
+
+
+def booklet_information(spark: SparkSession, root: str) -> DataFrame:
+    """Expected score, information and standard error of every booklet and area at abilities -4 to 4.
+
+    Items follow the three-parameter logistic model; cancelled and uncalibrated ones are left out.
+    """
+    a, b, c = (F.col(p) for p in PARAM_FIELDS)
+    lines = read_items(spark, root).dropDuplicates().where(~F.col("tx_gabarito").eqNullSafe("X"))
+    lines = lines.select("co_prova", "sg_area", *[param_number(p).alias(p) for p in PARAM_FIELDS])
+    used = lines.where((a > 0) & b.isNotNull() & (c >= 0) & (c < 1))
+    used = used.withColumn("ability", F.explode(F.sequence(F.lit(-4), F.lit(4))))
+    z = a * (F.col("ability") - b)
+    # Written with the logistic function and its complement, which stay finite for any z.
+    right, wrong = 1 / (1 + F.exp(-z)), 1 / (1 + F.exp(z))
+    information = F.when(right > 0, a * a * (1 - c) * right * wrong * (right / (c * wrong + right))).otherwise(0.0)
+    sums = used.groupBy("co_prova", "sg_area", "ability").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum(c + (1 - c) * right).alias("expected_correct"),
+        F.sum(information).alias("information"),
+    )
+    return sums.withColumn("std_error", F.when(F.col("information") > 0, 1 / F.sqrt("information")))

@@ -74,6 +74,16 @@ def ingest_fragments_job(spark: SparkSession, landing: str, out: str, strict: bo
     return spark.read.parquet(out)
 
 
+def load_exam_year_job(frames: Sequence[DataFrame], year: int, table: str) -> DataFrame:
+    """Load one exam year into the wide table at ``table``, replacing an earlier edition of that year.
+
+    Each year has a folder of its own, so other years stay as they are. Differing
+    per-course counts raise before anything is written. Returns all years read back.
+    """
+    parquet_overwrite(build_wide(frames), f"{table}/exam_year={year}")
+    return frames[0].sparkSession.read.parquet(table)
+
+
 def pair_sums(students: DataFrame, keys: Sequence[str] = ("co_uf_curso", "tp_sexo")) -> DataFrame:
     """Per observed (state, sex): students and the sums and counts behind each mean.
 

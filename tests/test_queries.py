@@ -2,7 +2,7 @@
 
 import pytest
 
-from examlake.plans import answers, fragments, items, jobs, students
+from examlake.plans import answers, fragments, grades, items, jobs, students
 from examlake.streaming import jobs as streams
 from tests.oracle import assert_same, connect
 
@@ -55,6 +55,9 @@ CASES = {
     "answer_choice_distribution": (answers.answer_choice_distribution, answers.ANSWER_CHOICE_DISTRIBUTION_SQL),
     "item_discrimination": (answers.item_discrimination, answers.ITEM_DISCRIMINATION_SQL),
     "item_discrimination_corrected": (answers.item_discrimination_corrected, answers.ITEM_DISCRIMINATION_CORRECTED_SQL),
+    "item_bias_by_sex": (answers.item_bias_by_sex, answers.ITEM_BIAS_BY_SEX_SQL),
+    "booklet_information": (items.booklet_information, items.BOOKLET_INFORMATION_SQL),
+    "course_grades": (grades.course_grades, grades.COURSE_GRADES_SQL),
     "ingest_fragments": (jobs.ingest_fragments, jobs.INGEST_FRAGMENTS_SQL),
     "sex_summary": (jobs.sex_summary, students.MEAN_AGE_BY_SEX_SQL),
     "state_summary": (jobs.state_summary, jobs.STATE_SUMMARY_SQL),
