@@ -13,11 +13,14 @@ it is the model's encoding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ SPACE = "▁"
 #: Marks where words are cut; a noncharacter, which no text holds.
 CUT = "﷐"
 MAX_WORDS = 1_000_000
+#: Stands for the piece before the first one.
+START = -1
 CODERS: dict[str, PieceCoder] = {}
 
 
@@ -44,16 +49,21 @@ class PieceCoder:
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.ids = {model.id_to_piece(i): i for i in plain}
-        self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
+        self.names = {i: model.id_to_piece(i) for i in plain}
+        self.scores = {piece: model.get_score(i) for i, piece in self.names.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.pieces = ["" if model.is_control(i) or model.is_byte(i) else model.id_to_piece(i) for i in ids]
-        self.longest = max(map(len, self.ids))
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.texts = pa.array([byte_of.get(i, b"" if model.is_control(i) else model.id_to_piece(i).encode()) for i in ids])
+        self.longest = max(map(len, self.scores))
+        self.finder = Automaton()
+        for i, piece in self.names.items():
+            self.finder.add_word(piece, (i, len(piece)))
+        self.finder.make_automaton()
+        self.unknown = re.compile("([^" + re.escape("".join(p for p in self.scores if len(p) == 1)) + "]+)")
         # Words can be encoded by themselves if no piece has a space after another character.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self._apart: dict[tuple[str, str], bool] = {}
-        self._edges: dict[str, tuple[list, list] | None] = {}
+        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.scores)
+        self._apart: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, tuple[list, list] | None] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -76,14 +86,14 @@ class PieceCoder:
                     seen.append([now, score, never])
         return first, last
 
-    def apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves these two neighbours as they are."""
+    def apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves these two neighbours as they are; START as the left one is no piece."""
         for piece in (left, right):
-            if piece and piece not in self._edges:
-                self._edges[piece] = self.edges(piece)
+            if piece != START and piece not in self._edges:
+                self._edges[piece] = self.edges(self.names[piece])
         after = self._edges[right]
         known = after is not None
-        if known and left:
+        if known and left != START:
             score = self.scores.get
             # A merge across the border comes before the one that would end either part.
             for a, made_a, ends_a in self._edges[left][1]:
@@ -96,41 +106,45 @@ class PieceCoder:
         self._apart[left, right] = known
         return known
 
-    def stream(self, text: str) -> Iterator[str]:
-        """The pieces of a text, each as soon as it is final."""
-        last = {0: ""}
-        done, longest, ids, apart, known = 0, self.longest, self.ids, self.apart, self._apart
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                if piece in ids or end - start == 1:
-                    before = last[start]
-                    if known.get((before, piece)) or (before, piece) not in known and apart(before, piece):
-                        last[end] = piece
-                        break
-            if end - done >= 4 * longest or end == len(text):
-                # Every later piece begins at one of these positions.
-                open_ = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
-                while len(open_) > 1:
-                    furthest = max(open_)
-                    open_.remove(furthest)
-                    open_.add(furthest - len(last[furthest]))
-                meet = at = open_.pop()
-                final = []
-                while at > done:
-                    final.append(last[at])
-                    at -= len(last[at])
-                yield from reversed(final)
-                for i in range(done, meet):
-                    del last[i]
-                done = meet
+    def stream(self, text: str) -> Iterator[int]:
+        """The ids of a text of known characters, each as soon as it is final."""
+        last, sizes = {0: START}, {0: 0}
+        done, end, longest, known = 0, 0, self.longest, self._apart
+        for at, (piece, size) in self.finder.iter(text):
+            if at < end:  # another piece already ends here
+                continue
+            before = last[at + 1 - size]
+            fits = known.get((before, piece))
+            if fits or fits is None and self.apart(before, piece):
+                end += 1
+                last[end], sizes[end] = piece, size
+                if end - done >= 4 * longest:
+                    # Every later piece begins at one of these positions.
+                    open_ = set(range(end - longest + 1, end + 1))
+                    while len(open_) > 1:
+                        furthest = max(open_)
+                        open_.remove(furthest)
+                        open_.add(furthest - sizes[furthest])
+                    meet = open_.pop()
+                    yield from self._path(last, sizes, done, meet)
+                    for i in range(done, meet):
+                        del last[i], sizes[i]
+                    done = meet
+        yield from self._path(last, sizes, done, end)
+
+    @staticmethod
+    def _path(last: dict[int, int], sizes: dict[int, int], done: int, end: int) -> list[int]:
+        final = []
+        while end > done:
+            final.append(last[end])
+            end -= sizes[end]
+        return final[::-1]
 
     def encode_text(self, text: str) -> list[int]:
-        """Ids of a text whose spaces are already marked; unknown characters become bytes."""
+        """Ids of a text whose spaces are already marked; characters that no piece holds become bytes."""
         out = []
-        for piece in self.stream(text):
-            known = self.ids.get(piece)
-            out.extend([self.bytes[b] for b in piece.encode()] if known is None else [known])
+        for i, part in enumerate(self.unknown.split(text)):
+            out.extend(map(self.bytes.__getitem__, part.encode()) if i % 2 else self.stream(part))
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,22 +162,24 @@ class PieceCoder:
         found = [self.encode_text(w.replace(" ", SPACE)) for w in new]
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + self._ends[-1]
         self._slots.update(zip(new, range(len(self._slots), len(self._slots) + len(new))))
-        self._known = np.concatenate([self._known, *(np.array(x, np.int32) for x in found)])
+        self._known = np.concatenate([self._known, np.fromiter(chain.from_iterable(found), np.int32)])
         self._ends = np.concatenate([self._ends, ends])
         slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
         ids, ends = gathered(self._known, self._ends, slots[words.indices.to_numpy()])
         offsets = split.offsets.to_numpy()
         return ids, ends[offsets - offsets[0]]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; broken byte sequences give replacement characters."""
-        parts = [self.pieces[i] for i in ids]
-        if "" in parts:
-            joined = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in zip(ids, parts))
-            text = joined.decode("utf-8", "replace")
-        else:
-            text = "".join(parts)
-        return text.replace(SPACE, " ").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids; broken byte sequences give replacement characters."""
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0)).to_numpy()
+        offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.texts.take(ids.flatten())), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, SPACE, " "), r"\A ", "")
+        return pc.if_else(ids.is_valid(), texts, None)
 
 
 def coder(path: str) -> PieceCoder:
@@ -192,8 +208,7 @@ def decoder(model: str) -> Callable[[str | Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        decode = coder(model).decode
-        return pa.array((None if not x.is_valid else decode(x.values.to_pylist()) for x in ids), pa.string(), size=len(ids))
+        return coder(model).decode(ids)
 
     return decode
 
