@@ -55,6 +55,7 @@ class WordEncoder:
         self._parts = regex.compile(split).findall
         self._model = Tokenizer.from_file(path)
         self._model.encode_special_tokens = True
+        self._own_split = self._model.pre_tokenizer.pre_tokenize_str
         self._model.normalizer = normalizers.Sequence([])
         self._model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._model.get_vocab()
@@ -74,6 +75,10 @@ class WordEncoder:
                 word = unicodedata.normalize("NFC", word.translate(RESTORED))
                 if "Σ" in word:  # whose lower case depends on its neighbours in str.lower()
                     word = "".join(map(str.lower, word))
+                if max(word) > "\uffff":  # the two libraries class some of these characters differently
+                    word = word.lower()
+                    parts.append([word[a:b] for _, (a, b) in self._own_split(word)])
+                    continue
             parts.append(split(word.lower()))
         counts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
         flat = pa.array(itertools.chain.from_iterable(parts), pa.string(), size=int(counts[-1])).dictionary_encode()

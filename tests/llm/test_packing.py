@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -35,6 +35,7 @@ def test_ids_equal_the_tokenizers_own():
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=4))
+@example([":\U0003d000"])
 def test_ids_of_any_text(texts):
     path = word_tokenizer_file()
     texts = [t.encode("utf-8", "ignore").decode() for t in texts]
