@@ -1,13 +1,19 @@
 """Remove passages that repeat across documents, by sliding spans of sentences.
 
-Every run of several consecutive sentences is hashed and the hashes are joined over
-all documents. The first occurrence of a run stays; sentences covered by any later one go.
+Runs of consecutive sentences, each just long enough to tell a repeat from chance, are hashed
+and the hashes are joined over all documents. The first occurrence of a run stays; sentences
+covered by any later one go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 #: After a closing mark or a comma before a space, or after a line break: long sentences
 #: are cut at their clauses, so that they hide no repeat. Nothing is lost: the parts of a
@@ -15,44 +21,92 @@ from pyspark.sql import functions as F
 BOUNDARY = r"(?<=[.!?,;:])(?=[^\S\n])|(?<=\n)(?=[^\n])"
 
 
+#: Scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A word; two characters count as one where there are no spaces.
+WORD = rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+"
+
+
 def sentences(text: Column) -> Column:
     """A text's sentences and clauses, with the white space around them."""
     return F.split(text, BOUNDARY)
 
 
-def repeated_sentences(docs: DataFrame, id_col: str, text_col: str, span: int, least_chars: int) -> DataFrame:
+def runs(hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """The runs of sentences to compare: first sentence, last sentence, hash.
+
+    Texts begin at ``starts``, which ends with the number of sentences. From every sentence a run
+    goes on, and to every sentence one leads up, until it has ``least_words`` words. So any
+    repeated passage of that length is covered from its first whole sentence to its last.
+    """
+    full = np.flatnonzero(words > 0)  # white space alone makes no difference
+    starts = np.searchsorted(full, starts)
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    place = np.concatenate([[0], np.cumsum(words[full].astype(np.int64))])
+    each = np.arange(len(full))
+    end = np.searchsorted(place, place[:-1] + least_words)
+    begin = np.searchsorted(place, place[1:] - least_words, "right") - 1
+    onward, back = end <= starts[text + 1], begin >= starts[text]
+    found = np.unique(np.stack([
+        np.concatenate([each[onward], begin[back]]), np.concatenate([end[onward], each[back] + 1])]), axis=1)
+    # A polynomial of the sentences' hashes modulo 2^64, the same wherever the run stands.
+    base = np.uint64(0x9E3779B97F4A7C17)
+    power = np.cumprod(np.full(len(full), base))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[full].view(np.uint64) * power)])
+    inverse = np.cumprod(np.full(len(full), np.uint64(pow(int(base), -1, 1 << 64))))
+    return full[found[0]], full[found[1] - 1], ((sums[found[1]] - sums[found[0]]) * inverse[found[0]]).view(np.int64)
+
+
+def repeated_sentences(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
     """(key, sentences): which sentences (from 0) of a document lie in a repeated run.
 
     ``key`` is xxhash64 of id and text.
     """
-    rows = docs.select(
+    plain = F.transform(sentences(F.col(text_col)), lambda s: F.lower(F.trim(F.regexp_replace(s, r"\s+", " "))))
+
+    def words(s: Column) -> Column:
+        spaced = F.when(s == "", 0).otherwise(F.length(s) - F.length(F.translate(s, " ", "")) + 1)
+        # Characters of unspaced scripts have three bytes or more; without one, counting spaces is enough and faster.
+        return F.when(F.octet_length(s) > F.length(s) + 1, F.regexp_count(s, F.lit(WORD))).otherwise(spaced)
+
+    rows = docs.where(F.length(text_col) >= least_words).select(
         F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
-        F.transform(sentences(F.col(text_col)), lambda s: F.lower(F.trim(F.regexp_replace(s, r"\s+", " ")))).alias("s"))
-    last = F.size("s") - span
-    run = F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.concat_ws(" ", F.slice("s", i + 1, span))))
-    hashed = F.transform(run, lambda r: F.when(F.length(r) >= least_chars, F.xxhash64(r)))
-    runs = rows.select("id", "key", F.posexplode(hashed).alias("at", "run")).where("run is not null")
+        F.transform(plain, lambda s: F.struct(F.xxhash64(s).alias("hash"), words(s).alias("words"))).alias("s"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                part = batch.slice(i, 256)
+                starts = np.concatenate([[0], np.cumsum(part["s"].value_lengths().to_numpy())])
+                hashes, words = (x.to_numpy() for x in part["s"].flatten().flatten())
+                at, to, run = runs(hashes, words, starts, least_words)
+                row = pa.array(np.searchsorted(starts, at, "right") - 1)
+                first = starts[row]
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(row), part["key"].take(row), pa.array((at - first).astype(np.int32)),
+                     pa.array((to - first).astype(np.int32)), pa.array(run)], ["id", "key", "at", "to", "run"])
+
+    found = rows.mapInArrow(hashed, StructType([
+        StructField("id", docs.schema[id_col].dataType), StructField("key", LongType()), StructField("at", IntegerType()),
+        StructField("to", IntegerType()), StructField("run", LongType())]))
     place = F.struct("id", "key", "at")
-    repeated = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("run", "first")
-    later = runs.join(repeated, "run").where(place != F.col("first"))
-    return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(
-        F.sequence(F.col("at"), F.col("at") + span - 1)))).alias("sentences"))
+    repeated = found.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("run", "first")
+    later = found.join(repeated, "run").where(place != F.col("first"))
+    return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", "to")))).alias("sentences"))
 
 
 def drop_repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = 4, least_chars: int = 100,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 30,
 ) -> DataFrame:
     """All documents, their texts without repeated passages, plus ``dropped_sentences``.
 
-    Of equal runs of ``span`` sentences (compared without regard to case and spacing, and
-    only from ``least_chars`` characters on), the one in the document with the smallest
-    id stays, the earliest within it. A text whose sentences all go is empty; a null text
+    Of equal runs of sentences with ``least_words`` words or more, however many sentences
+    that takes (compared without regard to case and spacing), the one in the document with the
+    smallest id stays, the earliest within it. A text whose sentences all go is empty; a null text
     stays null. Rows equal in id and text count as one document. A column named
     ``dropped_sentences`` is replaced.
     """
-    found = repeated_sentences(docs, id_col, text_col, span, least_chars)
+    found = repeated_sentences(docs, id_col, text_col, least_words)
     joined = docs.withColumn("_key", F.xxhash64(id_col, text_col)).join(
         found.select(F.col("key").alias("_key"), F.col("sentences").alias("_gone")), "_key", "left")
     kept = F.array_join(F.filter(sentences(F.col(text_col)), lambda s, i: ~F.array_contains("_gone", i)), "")

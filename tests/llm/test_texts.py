@@ -51,6 +51,15 @@ def test_repeated_spans(spark):
     assert got[4] == first and got[2] == f"{prose(3)} {first} {prose(4)}"
 
 
+@pytest.mark.parametrize("clauses", [(55,), (18, 19, 18), (30, 3, 3), (2,) * 28])
+def test_repeated_passages_of_any_clauses(spark, clauses):
+    words = iter(prose(8, 60).replace(".", "").split())
+    passage = " ".join(" ".join(next(words) for _ in range(n)) + "," for n in clauses)
+    rows = [(1, f"{prose(1)}. {passage} {prose(2)}."), (2, f"{prose(3)}. {passage} {prose(4)}."), (3, passage)]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: f"{prose(3)}. {prose(4)}.", 3: ""}
+
+
 def test_quality(spark):
     good = [(i, prose(i), "en") for i in range(200)]
     poor = [(300 + i, " | ".join(prose(i, 40).upper().split()), "en") for i in range(5)]
