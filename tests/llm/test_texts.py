@@ -72,6 +72,12 @@ def test_quality(spark):
     assert out >= {i for i, *_ in poor} and len(out) <= 15
 
 
+def test_all_trusted_texts_outside_the_model_set_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr("examlake.llm.quality.MOST_TRUSTED", 20)
+    docs = spark.createDataFrame([(i, prose(i), "en") for i in range(200)], "doc_id long, text string, lang string")
+    assert judged(docs, docs.select("doc_id")).where("not kept").count() <= 3
+
+
 # Texts made up for this test.
 @pytest.mark.parametrize("long", [1, 400])
 def test_pieces_equal_the_model_and_decode(spark, long):
