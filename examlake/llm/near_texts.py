@@ -21,7 +21,9 @@ from examlake.llm.texts import mixed, shingles, slices
 
 BANDS, BAND_ROWS = 14, 4
 SAMPLES = BANDS * BAND_ROWS
-#: Document frequencies are counted by shingle hash in this many cells, whatever the table's size.
+#: Shingles that more than one text in so many has are frequent and weigh less; all others weigh the same.
+RARE = 500
+#: A first count of texts by shingle, in this many cells, tells which shingles can be frequent.
 CELLS = 1 << 20
 #: Weights are powers of e in steps of 1/32.
 STEPS = 32
@@ -29,13 +31,14 @@ DRAWS = 1 << 14
 
 
 class Sampler:
-    """Weighted samples of shingle sets, given the document frequency of every cell."""
+    """Weighted samples of shingle sets, given the frequent shingles (sorted) and how many of all texts have each."""
 
-    def __init__(self, frequency: np.ndarray, documents: int):
-        rarity = np.log((documents + 1) / (frequency + 1)) / np.log(documents + 2)
-        # A shingle of one text weighs a quarter more than one found in all of them: a wider
+    def __init__(self, frequent: np.ndarray, texts_with: np.ndarray, documents: int):
+        rarity = np.log(documents / texts_with) / np.log(RARE)
+        # A rare shingle weighs a quarter more than one found in all texts: a wider
         # range would hide the likeness of texts that have thousands of near copies.
-        self.idf = np.log1p(np.clip(rarity, 0, 1) / 4)
+        self.frequent = np.append(frequent, np.uint32(0xFFFFFFFF))
+        self.idf = np.append(np.log1p(np.clip(rarity, 0, 1) / 4), np.log(1.25))
         random = np.random.default_rng(3)
         self.r, self.beta = random.gamma(2, 1, DRAWS), random.random(DRAWS)
         self.log_c = np.log(random.gamma(2, 1, DRAWS))
@@ -44,7 +47,9 @@ class Sampler:
 
     def weigh(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The weight of each shingle, (1 + ln occurrences) x idf, as a step number."""
-        return np.rint(STEPS * (np.log1p(np.log(counts)) + self.idf[values % CELLS])).astype(np.uint8)
+        at = np.searchsorted(self.frequent, values)
+        idf = np.where(self.frequent[at] == values, self.idf[at], self.idf[-1])
+        return np.rint(STEPS * (np.log1p(np.log(counts)) + idf)).astype(np.uint8)
 
     def _reach(self, level: int) -> None:
         """For every weight and draw: the sampling order and the quantised weight."""
@@ -99,8 +104,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return common / (a[1].sum() + b[1].sum() - common)
 
 
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many texts have a shingle in each cell; one column of texts. The result's size is fixed."""
+def cell_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of texts fall in each cell; one column of texts. The result's size is fixed."""
     width = CELLS // 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +133,26 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def frequent_shingles(texts: DataFrame, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that more than one in RARE of the ``documents`` texts has, sorted, and how many have each.
+
+    There are at most RARE times as many as a text has on average, whatever the number of texts.
+    """
+    least = documents / RARE
+    crowded = texts.sparkSession.sparkContext.broadcast(cell_counts(texts) > least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                values = shingles(batch.column(0).slice(a, b - a))[0]
+                values, n = np.unique(values[crowded.value[values % CELLS]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(n)], ["value", "n"])
+
+    found = texts.mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") > least)
+    found = found.toArrow().sort_by("value")
+    return found["value"].to_numpy().astype(np.uint32), found["n"].to_numpy()
+
+
 def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """The near-duplicate class of every distinct text: (text_key, class_key, class_id).
 
@@ -138,8 +163,8 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     keyed = source.withColumn("node", F.xxhash64("text"))
-    frequencies = docs.sparkSession.sparkContext.broadcast(document_frequencies(source.select("text")))  # a fixed size
     documents = source.count()
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(source.select("text"), documents))
 
     def sampled(sampler: Sampler, batch: pa.RecordBatch, a: int, b: int):
         values, counts, starts = shingles(batch.column("text").slice(a, b - a))
@@ -149,7 +174,7 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return a + np.flatnonzero(full), values, weights, starts, full, samples
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(frequencies.value, documents)
+        sampler = Sampler(*frequent.value, documents)
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 rows, *_, samples = sampled(sampler, batch, a, b)
@@ -158,7 +183,7 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     ["node", "buckets"])
 
     def detailed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(frequencies.value, documents)
+        sampler = Sampler(*frequent.value, documents)
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 rows, values, weights, starts, full, samples = sampled(sampler, batch, a, b)
@@ -218,21 +243,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document's own. A null text is alike to none: its class is its own id. Ids may be null or
     repeated; other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).isNull().alias("none"))
-    rows = rows.withColumn("text_key", F.when(~F.col("none"), F.col("text_key")))
-    found = rows.join(text_classes(docs, id_col, text_col), "text_key", "left")
-    return found.select(
-        F.col("id").alias(id_col), F.when(F.col("none"), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-    ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("class_id")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = rows.where("text is not null").select("id", F.xxhash64("text").alias("text_key"))
+    found = texts.join(text_classes(docs, id_col, text_col), "text_key").select("id", "class_id")
+    found = found.unionByName(rows.where("text is null").select("id", F.col("id").alias("class_id")))
+    return found.select(F.col("id").alias(id_col), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of every near-duplicate class (the smallest id), and all with a null text."""
-    classes = text_classes(docs, id_col, text_col).select(
-        F.col("text_key").alias("_key"), F.col("class_key").alias("_class"), F.col("class_id").alias("_least"))
-    texts = docs.where(F.col(text_col).isNotNull()).withColumn("_key", F.xxhash64(text_col))
-    first = texts.join(classes, "_key").where(F.col(id_col).eqNullSafe(F.col("_least"))).dropDuplicates(["_class"])
-    return first.select(*docs.columns).unionByName(docs.where(F.col(text_col).isNull()))
+    classes = text_classes(docs, id_col, text_col).select("text_key", "class_key", F.col("class_id").alias("least"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.xxhash64(text_col).alias("text_key"), F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    first = texts.join(classes, "text_key").where(F.col("id").eqNullSafe(F.col("least"))).dropDuplicates(["class_key"])
+    return first.select("row.*").unionByName(docs.where(F.col(text_col).isNull()))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

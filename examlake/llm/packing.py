@@ -21,14 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from examlake.llm.texts import gathered, slices
+from examlake.llm.texts import gathered, slices, words
 
 #: Distinct words remembered by one Python worker.
 MAX_WORDS = 1_000_000
-#: Separators U+001C-U+001F split words in Arrow but not in the tokenizer; these
-#: noncharacters stand in for them while words are split.
-CONTROLS = str.maketrans({chr(0x1C + i): chr(0xFDD0 + i) for i in range(4)})
-RESTORED = str.maketrans({v: chr(k) for k, v in CONTROLS.items()})
 ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -41,8 +37,8 @@ class WordEncoder:
     """Ids of many texts for a tokenizer that drops white space.
 
     Such a tokenizer treats every white-space separated word by itself, so each
-    distinct word is tokenised once and the ids of whole texts are gathered.
-    Strings of special tokens inside a text count as ordinary text.
+    distinct word is tokenised once and the ids of whole texts are gathered. A special
+    token's string inside a text becomes that token.
     """
 
     def __init__(self, path: str):
@@ -53,6 +49,8 @@ class WordEncoder:
         with open(path, encoding="utf-8") as f:
             split = json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._parts = regex.compile(split).findall
+        self._whole = Tokenizer.from_file(path)
+        self._special = regex.compile("|".join(regex.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()) or "(?!)").search
         self._model = Tokenizer.from_file(path)
         self._model.encode_special_tokens = True
         self._own_split = self._model.pre_tokenizer.pre_tokenize_str
@@ -69,10 +67,13 @@ class WordEncoder:
         self._ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
+        special = [w for w in words if self._special(w)]
+        if special:
+            words = [w for w in words if not self._special(w)]
         parts, split = [], self._parts
         for word in words:
             if not word.isascii():
-                word = unicodedata.normalize("NFC", word.translate(RESTORED))
+                word = unicodedata.normalize("NFC", word)
                 if "Σ" in word:  # whose lower case depends on its neighbours in str.lower()
                     word = "".join(map(str.lower, word))
                 if max(word) > "\uffff":  # the two libraries class some of these characters differently
@@ -81,7 +82,7 @@ class WordEncoder:
                     continue
             parts.append(split(word.lower()))
         counts = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        flat = pa.array(itertools.chain.from_iterable(parts), pa.string(), size=int(counts[-1])).dictionary_encode()
+        flat = pa.array(itertools.chain.from_iterable(parts), pa.string(), size=int(counts[-1]) if parts else 0).dictionary_encode()
         distinct = flat.dictionary.to_pylist()
         rows = [distinct[i : i + 1000] for i in range(0, len(distinct), 1000)]
         found = self._model.encode_batch_fast(rows, is_pretokenized=True, add_special_tokens=False)
@@ -92,23 +93,24 @@ class WordEncoder:
         self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words))))
         self._ends = np.concatenate([self._ends, ends[counts] + self._ends[-1]])
         self._ids = np.concatenate([self._ids, ids])
+        for word in special:
+            ids = self._whole.encode(word, add_special_tokens=False).ids
+            self._slots[word] = len(self._slots)
+            self._ids = np.concatenate([self._ids, np.array(ids, np.uint32)])
+            self._ends = np.append(self._ends, len(self._ids))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and each text's end among them."""
-        texts = pc.fill_null(texts, "")
-        if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
-            texts = pa.array([t.translate(CONTROLS) for t in texts.to_pylist()], texts.type)
-        split = pc.utf8_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        parts, stops = words(pc.fill_null(texts, ""))
+        parts = pc.ascii_ltrim(parts, characters=" \t\n\r\v\f").dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
         if len(self._slots) > MAX_WORDS:
             self._forget()
         if new := [w for w in distinct if w not in self._slots]:
             self._learn(new)
         slots = np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
-        ids, ends = gathered(self._ids, self._ends, slots[words.indices.to_numpy()])
-        offsets = split.offsets.to_numpy()
-        return ids, ends[offsets[1:] - offsets[0]]
+        ids, ends = gathered(self._ids, self._ends, slots[parts.indices.to_numpy()])
+        return ids, ends[stops]
 
 
 def word_encoder(path: str) -> WordEncoder:

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 #: After a closing mark or a comma before a space, or after a line break: long sentences
 #: are cut at their clauses, so that they hide no repeat. Nothing is lost: the parts of a
@@ -58,7 +59,7 @@ def runs(hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, least_words:
 
 
 def repeated_sentences(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """(key, sentences): which sentences (from 0) of a document lie in a repeated run.
+    """(key, gone): for each sentence of a document up to the last repeated one, whether it lies in a repeated run.
 
     ``key`` is xxhash64 of id and text.
     """
@@ -73,26 +74,61 @@ def repeated_sentences(docs: DataFrame, id_col: str, text_col: str, least_words:
         F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
         F.transform(plain, lambda s: F.struct(F.xxhash64(s).alias("hash"), words(s).alias("words"))).alias("s"))
 
+    id_type = docs.schema[id_col].dataType
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                starts = np.concatenate([[0], np.cumsum(part["s"].value_lengths().to_numpy())])
-                hashes, words = (x.to_numpy() for x in part["s"].flatten().flatten())
-                at, to, run = runs(hashes, words, starts, least_words)
-                row = pa.array(np.searchsorted(starts, at, "right") - 1)
-                first = starts[row]
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(row), part["key"].take(row), pa.array((at - first).astype(np.int32)),
-                     pa.array((to - first).astype(np.int32)), pa.array(run)], ["id", "key", "at", "to", "run"])
+            starts = np.concatenate([[0], np.cumsum(batch["s"].value_lengths().to_numpy())])
+            hashes, words = (x.to_numpy() for x in batch["s"].flatten().flatten())
+            at, to, run = runs(hashes, words, starts, least_words)
+            row = np.searchsorted(starts, at, "right") - 1
+            yield pa.RecordBatch.from_arrays([
+                batch["id"].take(pa.array(row)), batch["key"].take(pa.array(row)), pa.array((at - starts[row]).astype(np.int32)),
+                pa.array((to - starts[row]).astype(np.int32)), pa.array(run), pa.array(later_ones(batch, row, at, run))],
+                ["id", "key", "at", "to", "run", "later"])
 
     found = rows.mapInArrow(hashed, StructType([
-        StructField("id", docs.schema[id_col].dataType), StructField("key", LongType()), StructField("at", IntegerType()),
-        StructField("to", IntegerType()), StructField("run", LongType())]))
-    place = F.struct("id", "key", "at")
-    repeated = found.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("run", "first")
-    later = found.join(repeated, "run").where(place != F.col("first"))
-    return later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", "to")))).alias("sentences"))
+        StructField("id", id_type), StructField("key", LongType()), StructField("at", IntegerType()),
+        StructField("to", IntegerType()), StructField("run", LongType()), StructField("later", BooleanType())]))
+    # Runs known to be repeats need no comparison: they spread over the tasks by a number of their own.
+    found = found.withColumn("run", F.when(F.col("later"), F.xxhash64("key", "at", "to")).otherwise(F.col("run")))
+    order = Window.partitionBy("run").orderBy("later", "id", "key", "at")
+    later = found.withColumn("place", F.rank().over(order)).where("later or place > 1")
+    spans = later.groupBy("key").agg(F.collect_set(F.struct("at", "to")).alias("spans"))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for spans in batch["spans"]:
+                at, to = (x.to_numpy() for x in spans.values.flatten())
+                steps = np.bincount(at, minlength=int(to.max()) + 2).astype(np.int64)
+                rows.append(np.cumsum(steps - np.bincount(to + 1, minlength=len(steps)))[:-1] > 0)
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(rows, pa.list_(pa.bool_()))], ["key", "gone"])
+
+    return spans.mapInArrow(marked, "key bigint, gone array<boolean>")
+
+
+def later_ones(batch: pa.RecordBatch, row: np.ndarray, at: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Which runs of a batch have an equal one in an earlier place of it.
+
+    So no run, however common, sends more than one row of each batch to the task that compares it
+    (more only where whole documents are repeated).
+    """
+    if not len(run):
+        return np.zeros(0, bool)
+    # Documents in the order of their ids and keys; equal ones share a number.
+    sorted_rows = pc.sort_indices(pa.table({"id": batch["id"], "key": batch["key"]}), [("id", "ascending"), ("key", "ascending")],
+                                  null_placement="at_start").to_numpy()
+    keys = batch["key"].to_numpy()[sorted_rows]
+    number = np.empty(len(keys), np.int64)
+    number[sorted_rows] = np.cumsum(np.append(False, keys[1:] != keys[:-1]))
+    place = (number[row] << 32) + at
+    order = np.argsort(run)
+    begins = np.flatnonzero(np.append(True, run[order][1:] != run[order][:-1]))
+    first = np.repeat(np.minimum.reduceat(place[order], begins), np.diff(begins, append=len(run)))
+    later = np.empty(len(run), bool)
+    later[order] = place[order] > first
+    return later
 
 
 def drop_repeated_spans(
@@ -107,12 +143,14 @@ def drop_repeated_spans(
     ``dropped_sentences`` is replaced.
     """
     found = repeated_sentences(docs, id_col, text_col, least_words)
-    joined = docs.withColumn("_key", F.xxhash64(id_col, text_col)).join(
-        found.select(F.col("key").alias("_key"), F.col("sentences").alias("_gone")), "_key", "left")
-    kept = F.array_join(F.filter(sentences(F.col(text_col)), lambda s, i: ~F.array_contains("_gone", i)), "")
-    return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.ltrim(kept))).withColumn(
-        "dropped_sentences", F.coalesce(F.size("_gone"), F.lit(0))).select(
-        *[c for c in docs.columns if c != "dropped_sentences"], "dropped_sentences")
+    whole = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    joined = whole.join(found, "key", "left")
+    kept = F.array_join(F.filter(sentences(F.col("text")), lambda s, i: ~F.coalesce(F.get("gone", i), F.lit(False))), "")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.ltrim(kept))
+    dropped = F.coalesce(F.size(F.filter("gone", lambda x: x)), F.lit(0))
+    return joined.select(
+        *[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "dropped_sentences"],
+        dropped.alias("dropped_sentences"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,27 @@ def slices(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         yield at, len(sizes)
 
 
+def words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut before white space that follows a visible character, and each text's end among the parts.
+
+    The parts add up to the texts, none of which may be null. Most tokenizers put no token across such a place.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2] or pa.py_buffer(b"")
+    body = np.frombuffer(data, np.uint8)[: offsets[-1]]
+    cut = np.zeros(len(body) + 1, bool)
+    blank = (body == 0x20) | (body >= 0x09) & (body <= 0x0D)
+    cut[1:-1] = blank[1:] & (body[:-1] > 0x20)
+    # Other white space has two bytes and begins with C2, or three with 80, 81 or 9A in the middle.
+    after = np.flatnonzero(cut[2:-1] & (body[1:-1] >= 0x80)) + 2
+    cut[after[np.isin(body[after - 2], (0xC2, 0x80, 0x81, 0x9A))]] = False
+    cut[: offsets[0]] = False
+    cut[offsets] = True
+    ends = np.flatnonzero(cut).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends), data])
+    return parts, np.searchsorted(ends, offsets[1:])
+
+
 def gathered(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of a ragged array (row i: values[ends[i]:ends[i + 1]]) in the given order, and their ends."""
     first = ends[rows]
@@ -66,7 +87,7 @@ def shingles(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray, n
     runs = np.zeros(len(row), np.uint64)
     for i in range(width):
         part = np.zeros(len(row), np.uint64)
-        part[: len(row) - i] = hashes[i:]
+        part[: max(len(row) - i, 0)] = hashes[i:]
         part[left <= i] = 0
         runs = mixed(runs + part)
     begins = (left >= width) | (np.arange(len(row)) == ends[:-1][row])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from examlake.llm.staging import staged
-from examlake.llm.texts import gathered, slices
+from examlake.llm.texts import gathered, slices, words
 from examlake.sources.workspace import fresh_folder
 
 #: Words and tokens remembered by one Python worker.
@@ -44,30 +44,11 @@ def byte_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The texts cut before white space that follows a visible character, and each text's end among the parts.
+class ByteEncoder:
+    """Ids of many texts for a byte-level tokenizer: every distinct word is tokenised once.
 
-    No token of a byte-level tokenizer reaches over such a place, so the parts' tokens in order are the text's.
+    Words keep the white space before them, and no token reaches over a word's end.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    body = np.frombuffer(data or b"", np.uint8)[: offsets[-1]]
-    cut = np.zeros(len(body) + 1, bool)
-    blank = (body == 0x20) | (body >= 0x09) & (body <= 0x0D)
-    cut[1:-1] = blank[1:] & (body[:-1] > 0x20)
-    # Other white space has two bytes and begins with C2, or three with 80, 81 or 9A in the middle.
-    after = np.flatnonzero(cut[2:] & (body[1:] >= 0x80)[: len(cut) - 2]) + 2 if len(body) > 1 else np.empty(0, np.int64)
-    after = after[after < len(body)]
-    cut[after[np.isin(body[after - 2], (0xC2, 0x80, 0x81, 0x9A))]] = False
-    cut[: offsets[0]] = False
-    cut[offsets] = True
-    ends = np.flatnonzero(cut).astype(np.int32)
-    parts = pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
-    return parts, np.searchsorted(ends, offsets[1:])
-
-
-class ByteEncoder:
-    """Ids of many texts for a byte-level tokenizer: every distinct word is tokenised once."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives each task one core

@@ -24,7 +24,7 @@ TYPES: dict[str, type | tuple[type, ...]] = {
 def faults(value: Any, schema: dict, at: str = "arguments") -> list[str]:
     """What a JSON value breaks of a schema (type, enum, required, properties, additionalProperties, items)."""
     kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
+    if kind in TYPES and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
         return [f"{at} is no {kind}"]
     out = [f"{at} is not allowed"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
@@ -40,8 +40,22 @@ def faults(value: Any, schema: dict, at: str = "arguments") -> list[str]:
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no spaces."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces; raises ValueError for numbers that JSON lacks."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def parsed(text: str | None, schema: dict | None) -> tuple[Any, list[str]]:
+    """The arguments in ``text`` and their faults; what has no canonical JSON stays text."""
+    try:
+        value = json.loads(text) if text else {}
+        canonical(value).encode()  # fails for half of a surrogate pair
+        return value, ["unknown tool"] if schema is None else faults(value, schema)
+    except UnicodeEncodeError:
+        return text, ["arguments hold half a character"]
+    except ValueError:
+        return text, ["arguments are no JSON"]
+    except RecursionError:
+        return text, ["arguments nest too deeply"]
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -65,31 +79,32 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     answers = results.where("call_id is not null").groupBy(F.xxhash64("conv_id", "call_id").alias("key")).agg(
         F.min(F.struct("turn", "content")).alias("answer")).select("key", F.col("answer.content").alias("content"))
 
-    # Pointer doubling: every pass jumps twice as far towards the first call of a chain.
-    known = first.select(F.col("key").alias("parent"), F.lit(True).alias("found"))
-    chain = staged(first.join(known, "parent", "left").select(
-        "key", F.when(F.col("found"), F.col("parent")).alias("jump"), F.coalesce(F.col("found").cast("long"), F.lit(0)).alias("level")), "calls")
+    # Pointer doubling: every pass jumps twice as far towards the first call of a chain. Only calls with
+    # somewhere to jump are joined: most have none, and would meet in one task.
+    known = first.select(F.col("key").alias("parent"))
+    child = first.where("parent is not null").join(known, "parent").select("key", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("level"))
+    chain = staged(first.select("key").join(child, "key", "left").select(
+        "key", "jump", F.coalesce("level", F.lit(0)).alias("level")), "calls")
     for _ in range(chain.count().bit_length() + 1):
-        if chain.where("jump is not null").isEmpty():
+        going = chain.where("jump is not null")
+        if going.isEmpty():
             break
         far = chain.select(F.col("key").alias("jump"), F.col("jump").alias("next"), F.col("level").alias("more"))
-        chain = staged(chain.join(far, "jump", "left").select(
-            "key", F.col("next").alias("jump"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")), "calls")
+        chain = staged(going.join(far, "jump").select("key", F.col("next").alias("jump"), (F.col("level") + F.col("more")).alias("level")).unionByName(
+            chain.where("jump is null")), "calls")
     levels = chain.select("key", F.when(F.col("jump").isNull(), F.col("level")).alias("level"))
 
     @F.pandas_udf("json string, faults string")
     def written(ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.DataFrame:
         rows = []
         for call, name, text, content in zip(ids, names, arguments, contents):
-            try:
-                value = json.loads(text) if text else {}
-                wrong = faults(value, schemas[name]) if name in schemas else ["unknown tool"]
-            except ValueError:
-                value, wrong = text, ["arguments are no JSON"]
+            value, wrong = parsed(text, schemas.get(name))
             rows.append((canonical({"arguments": value, "id": call, "name": name, "result": content}), "; ".join(wrong) or None))
         return pd.DataFrame(rows, columns=["json", "faults"])
 
-    linked = calls.drop("parent").join(first.drop("parent"), "key", "left").join(answers, "key", "left").join(levels, "key", "left")
+    calls = calls.drop("parent")
+    linked = calls.where("key is not null").join(first.drop("parent"), "key").join(answers, "key", "left").join(levels, "key")
+    linked = linked.unionByName(calls.where("key is null"), allowMissingColumns=True)
     again = F.coalesce(F.col("turn") != F.col("first"), F.lit(False))
     linked = linked.withColumn("out", written("call_id", "name", "arguments", F.when(~again, F.col("content"))))
     notes = F.concat_ws("; ", F.when(again, F.lit("repeated identifier")), F.when(

@@ -61,6 +61,18 @@ def test_tool_calls(spark):
     assert got[2, 0]["level"] is None and got[2, 0]["faults"] == "circular" and got[2, 2]["level"] == 0
 
 
+def test_arguments_without_canonical_json(spark):
+    texts = ['{"q": "\\ud800"}', "[" * 100_000, '{"q": NaN}', '{"q": 1e999}', None, ""]
+    calls = spark.createDataFrame(
+        [(1, i, f"c{i}", "find", t, None) for i, t in enumerate(texts)], "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    got = [r for r in link_tool_calls(calls, results, {"find": {"type": "object"}}).orderBy("turn").collect()]
+    assert [r["faults"] for r in got] == [
+        "arguments hold half a character", "arguments nest too deeply", "arguments are no JSON", "arguments are no JSON", None, None]
+    assert [json.loads(r["json"])["arguments"] for r in got] == texts[:4] + [{}, {}]
+    assert link_tool_calls(calls.limit(0), results, {}).isEmpty()
+
+
 def test_schema_faults():
     schema = {"type": "object", "additionalProperties": False, "properties": {"n": {"type": "integer"}, "l": {"type": "array", "items": {"enum": [1]}}}}
     assert faults({"n": True, "l": [1, 2], "z": 0}, schema) == ["arguments.z is unknown", "arguments.l[1] is not allowed", "arguments.n is no integer"]

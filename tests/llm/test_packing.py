@@ -12,14 +12,13 @@ from tokenizers import Tokenizer
 from examlake.llm.packing import binary_lengths, pack_by_powers, packed_documents, word_encoder, word_tokenizer_file
 
 # Texts made up for these tests.
-ODD = ["", None, " ", "A", "it's  the\nEND!!", "ΣΑΣ Σ", "été İx", "a\x1cb \x1f", "x" * 5000, "naïve 12 ½ 日本語 😀"]
+ODD = ["", None, " ", "A", "it's  the\nEND!!", "ΣΑΣ Σ", "été İx", "a\x1cb \x1f", "x" * 5000, "naïve 12 ½ 日本語 😀",
+       "<|endoftext|> a", "x<|startoftext|>Y <|endoftext|", "\ufdd0 \ufdd1a\ufdd3", "\x1c\xa0b\u3000c \x85 d"]
 
 
 @functools.cache
 def tokenizer(path: str) -> Tokenizer:
-    out = Tokenizer.from_file(path)
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(path)
 
 
 def plain(path: str, text: str | None) -> list[int]:
