@@ -253,6 +253,7 @@ def zip_within_key(
     shared: Sequence[str] = ("nu_ano", "co_curso"),
     block_rows: int = DEFAULT_BLOCK_ROWS,
     number_as: str | None = None,
+    rank_as: str | None = None,
 ) -> DataFrame:
     """Pair the k-th row of each key across fragments (nulls are one key).
 
@@ -262,14 +263,14 @@ def zip_within_key(
     for its key has no partner and is dropped.
 
     ``number_as`` names a column of gap-free positions 1..N of the paired rows
-    by (key, first fragment's ``order``).
+    by (key, first fragment's ``order``), ``rank_as`` one of the k within each key.
     """
-    return _zip_ranked(frames, key, order, shared, key_counts(frames, key, order), block_rows, number_as)
+    return _zip_ranked(frames, key, order, shared, key_counts(frames, key, order), block_rows, number_as, rank_as)
 
 
 def _zip_ranked(
     frames: Sequence[DataFrame], key: str, order: str, shared: Sequence[str], counts: KeyCounts, block_rows: int,
-    number: str | None,
+    number: str | None, rank_as: str | None = None,
 ) -> DataFrame:
     rank, right_key, right_rank = "_zip_rank", "_zip_key", "_zip_rank_r"
     first, *rest = frames
@@ -283,4 +284,4 @@ def _zip_ranked(
         right = right.drop(order, *[c for c in shared if c != key]).withColumnRenamed(key, right_key)
         cond = F.col(key).eqNullSafe(F.col(right_key)) & (F.col(rank) == F.col(right_rank))
         out = out.join(right, cond, "inner").drop(right_key, right_rank)
-    return out.drop(rank)
+    return out.withColumnRenamed(rank, rank_as) if rank_as else out.drop(rank)
