@@ -20,15 +20,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.llm.texts import gathered, slices
 
 SPACE = "▁"
-#: Marks where words are cut; a noncharacter, which no text holds.
-CUT = "﷐"
 MAX_WORDS = 1_000_000
 #: Stands for the piece before the first one.
 START = -1
@@ -44,6 +41,7 @@ class PieceCoder:
     """Pieces and scores of a merge-based model with byte fallback and no normalisation."""
 
     def __init__(self, path: str):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -151,9 +149,11 @@ class PieceCoder:
         """All ids of the texts in order, and where each text's ids begin; repeated words are encoded once."""
         texts = pc.fill_null(texts, "")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        # Marks where words are cut: the first noncharacter that no text holds.
+        cut = next(c for c in map(chr, range(0xFDD0, 0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
         if self.by_word:
-            texts = pc.replace_substring_regex(texts, f"([^ {SPACE}])([ {SPACE}])", f"\\1{CUT}\\2")
-        split = pc.split_pattern(texts, CUT)
+            texts = pc.replace_substring_regex(texts, f"([^ {SPACE}])([ {SPACE}])", f"\\1{cut}\\2")
+        split = pc.split_pattern(texts, cut)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self._slots) > MAX_WORDS:

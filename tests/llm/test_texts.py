@@ -153,13 +153,17 @@ def test_all_trusted_texts_outside_the_model_set_the_threshold(spark, monkeypatc
     assert judged(docs, docs.select("doc_id")).where("not kept").count() <= 3
 
 
+def test_no_texts_have_no_pieces(spark):
+    assert spark.createDataFrame([], "text string").select(encoder(piece_model_file())("text")).isEmpty()
+
+
 # Texts made up for this test.
 @pytest.mark.parametrize("long", [1, 400])
 def test_pieces_equal_the_model_and_decode(spark, long):
     from sentencepiece import SentencePieceProcessor
 
     path = piece_model_file()
-    texts = ["", None, " ", "  a  b ", "日本語 😀 x\n\ty", "theend" * long, "x " * long, "aaaa" * long, prose(3)]
+    texts = ["", None, " ", "  a  b ", "日本語 😀 x\n\ty", "theend" * long, "x " * long, "aaaa" * long, "\ufdd0 a\ufdd0\ufdd1 b", prose(3)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
     got = docs.withColumn("ids", encoder(path)("text")).withColumn("back", decoder(path)("ids")).collect()
     model = SentencePieceProcessor(model_file=path)
