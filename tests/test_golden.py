@@ -145,3 +145,13 @@ def test_state_summary_job_keeps_listed_codes_in_order(spark, frames, tmp_path):
     assert [r.co_uf_curso for r in got.collect()] == [35, 33, 53]
     picked = state_summary_job(pairs, str(tmp_path / "picked"), codes=[33, 99])
     assert [tuple(r) for r in picked.collect()] == [(33, 22.0, 50.0, 2)]
+
+
+def test_cancelled_items_do_not_count_as_scored(spark):
+    from examlake.operators.answers import student_correct_count
+
+    # Made-up answers to a key with two cancelled items.
+    df = spark.createDataFrame(
+        [(1, 7, "AXBXC", "AXB.D"), (2, 7, "ABCDE", "ABCDE")],
+        "line_no long, co_curso int, ds_vt_gab_oce string, ds_vt_esc_oce string")
+    assert sorted(map(tuple, student_correct_count(df).collect())) == [(1, 7, 3, 2), (2, 7, 5, 5)]
