@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions import canonical_code
 from examlake.operators import answers as ans
+from examlake.operators.calibration import calibrate_items
 from examlake.plans.common import ranked_sql, students
 from examlake.sources.tables import read_fragment
 
@@ -19,7 +20,7 @@ def _answers(spark: SparkSession, root: str) -> DataFrame:
 
 STUDENT_CORRECT_COUNT_SQL = f"""
 SELECT line_no, co_curso,
-       CAST(length(ds_vt_gab_oce) - length(replace(ds_vt_gab_oce, 'X', '')) AS INTEGER) AS n_items,
+       CAST(length(replace(ds_vt_gab_oce, 'X', '')) AS INTEGER) AS n_items,
        CAST((SELECT count(*) FROM range(1, length(ds_vt_gab_oce) + 1) r(i)
              WHERE substr(ds_vt_gab_oce, i::INTEGER, 1) <> 'X'
                AND substr(ds_vt_esc_oce, i::INTEGER, 1) = substr(ds_vt_gab_oce, i::INTEGER, 1)) AS INTEGER) AS n_correct
@@ -115,6 +116,11 @@ def rasch_student_ability(spark: SparkSession, root: str, broadcast_rows: int =
     return rows.join(side, [ans.KEY, "raw_score"], "left").select("line_no", "co_curso", ans.KEY, "raw_score", "ability")
 
 
+def item_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Discrimination, difficulty and guessing of every specific item, per answer key."""
+    return calibrate_items(_answers(spark, root))
+
+
 ITEM_BIAS_BY_SEX_SQL = f"""
 WITH {ranked_sql('frag_scores', 's')}, {ranked_sql('frag_profile', 'p')},
 u AS (SELECT s.line_no, s.ds_vt_gab_oce, s.ds_vt_esc_oce, upper(trim(p.tp_sexo)) AS sex
