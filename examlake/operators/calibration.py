@@ -179,6 +179,8 @@ def calibrate_items(
     first = blocks.join(sizes.where(F.col("n_answered") >= least_students), "key").withColumn("taken", taken)
     first = first.where("taken > 0").select(
         "key", F.col("right").substr(F.lit(1), (F.col("taken") * F.length("right") / F.col("n")).cast("int")).alias("right"))
+    # Packed answers are small but slow to fit: a stated number of partitions keeps adaptive execution from merging them.
+    first = first.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
     fits = _written(first.groupBy("key").applyInPandas(_fit_key, fitted), "item-fits")
 
     large = fits.join(sizes.where(F.col("n_answered") > task_students), "key", "left_semi")
