@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from examlake.operators import alike
 from examlake.operators.alike import alike_answers
 from examlake.plans import comparisons
 from tests.oracle import assert_same, connect
@@ -51,7 +52,7 @@ def test_limits_match_drawing_whole_units(spark):
     assert got[2]["low_score"] is None
 
 
-def test_alike_answers_match_all_pairs(spark):
+def test_alike_answers_match_all_pairs(spark, monkeypatch):
     # Answers made up for this test.
     random = np.random.default_rng(6)
     rows = []
@@ -75,3 +76,6 @@ def test_alike_answers_match_all_pairs(spark):
     df = spark.createDataFrame(rows, "line_no long, co_curso int, ds_vt_gab_oce string, ds_vt_esc_oce string")
     got = [tuple(r) for r in alike_answers(df, least_wrong=2).collect()]
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 100
+    monkeypatch.setattr(alike, "SMALL_GROUP", 50)  # some groups are large now
+    got = [tuple(r) for r in alike_answers(df, least_wrong=2).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
