@@ -63,7 +63,9 @@ def test_perplexities_match_plain_python(spark):
     for i, text, lang in rows:
         if i in trusted and i not in held:
             taught[lang].append(text)
-    got = judged(docs, docs.where("doc_id < 30").select("doc_id"), prior_chars=0).join(
+    # Far more trusted ids than documents: all that have one take part.
+    more = spark.range(1_000, 1_600_000).selectExpr("id as doc_id")
+    got = judged(docs, docs.where("doc_id < 30").select("doc_id").union(more), prior_chars=0).join(
         docs.selectExpr("doc_id", "xxhash64(doc_id, text) as key").distinct(), "key").collect()
     got = {r["doc_id"]: r["perplexity"] for r in got}
     want = {}
