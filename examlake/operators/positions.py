@@ -272,16 +272,61 @@ def _zip_ranked(
     frames: Sequence[DataFrame], key: str, order: str, shared: Sequence[str], counts: KeyCounts, block_rows: int,
     number: str | None, rank_as: str | None = None,
 ) -> DataFrame:
-    rank, right_key, right_rank = "_zip_rank", "_zip_key", "_zip_rank_r"
-    first, *rest = frames
+    rank = "_zip_rank"
     # The paired rows of a key are its first ones, as many as the shortest fragment has:
     # positions follow from the counts, before any row is paired.
-    paired = [F.col(f"{_N}{i}") for i in range(len(frames))]
-    paired = F.least(*paired) if rest else paired[0]
+    rows = [F.col(f"{_N}{i}") for i in range(len(frames))]
+    paired = F.least(*rows) if len(rows) > 1 else rows[0]
+    if max(counts.largest) <= block_rows:
+        out = _zip_keys(frames, key, order, shared, counts, number, paired, rank)
+    else:
+        # Few keys have so many rows.
+        large = F.broadcast(counts.table.where(functools.reduce(operator.or_, [n > block_rows for n in rows])).select(_K))
+        of_large = F.col(key).eqNullSafe(F.col(_K))
+        out = _zip_keys([df.join(large, of_large, "left_anti") for df in frames], key, order, shared, counts, number, paired, rank)
+        blocks = [df.join(large, of_large, "left_semi") for df in frames]
+        out = out.union(_zip_blocks(blocks, key, order, shared, counts, block_rows, number, paired, rank).select(*out.columns))
+    return out.withColumnRenamed(rank, rank_as) if rank_as else out.drop(rank)
+
+
+def _zip_keys(
+    frames: Sequence[DataFrame], key: str, order: str, shared: Sequence[str], counts: KeyCounts,
+    number: str | None, paired: Column, rank: str,
+) -> DataFrame:
+    """Pair rows of keys that one task can sort: all fragments' rows of a key meet in one shuffle."""
+    columns = [[c for c in df.columns if i == 0 or c not in (key, order, *shared)] for i, df in enumerate(frames)]
+    kept = [[c for c in cols if c not in (key, order)] for cols in columns]
+    row = [f"_zip_row{i}" for i in range(len(frames))]
+    # The first field makes a row without further columns differ from a missing one.
+    kinds = [df.select(F.struct(F.lit(True).alias("_zip_is"), *cols).alias("r")).schema["r"].dataType for df, cols in zip(frames, kept)]
+    tagged = [
+        df.select(F.col(key).alias(_K), F.col(order).alias(_LO), F.lit(i).alias(_PART), *[
+            (F.struct(F.lit(True).alias("_zip_is"), *kept[i]) if i == j else F.lit(None).cast(kinds[j])).alias(name) for j, name in enumerate(row)])
+        for i, df in enumerate(frames)]
+    together = functools.reduce(DataFrame.union, tagged).repartition(_K)
+    place = F.row_number().over(Window.partitionBy(_K, _PART).orderBy(F.col(_LO).asc_nulls_first())).cast("bigint")
+    out = together.withColumn(rank, place).groupBy(_K, rank).agg(
+        F.min(F.when(F.col(_PART) == 0, F.col(_LO))).alias(_LO), *[F.first(r, ignorenulls=True).alias(r) for r in row])
+    out = out.dropna(subset=row)
+    if number:
+        starts = counts.starts(paired).withColumnRenamed(_K, _B)
+        out = out.join(_sized(starts, counts.keys), F.col(_K).eqNullSafe(F.col(_B))).withColumn(number, F.col(_FIRST) + F.col(rank))
+    whole = {key: F.col(_K), order: F.col(_LO)}
+    found = [(whole[c] if c in whole else F.col(r)[c]).alias(c) for r, cols in zip(row, columns) for c in cols]
+    return out.select(*found, rank, *([number] if number else []))
+
+
+def _zip_blocks(
+    frames: Sequence[DataFrame], key: str, order: str, shared: Sequence[str], counts: KeyCounts, block_rows: int,
+    number: str | None, paired: Column, rank: str,
+) -> DataFrame:
+    """Pair rows of keys of any size: each fragment is ranked in its own blocks, then joined by rank."""
+    right_key, right_rank = "_zip_key", "_zip_rank_r"
+    first, *rest = frames
     out = _positions(first, key, order, counts, 0, block_rows, rank, number, paired)
     for i, frame in enumerate(rest, 1):
         right = _positions(frame, key, order, counts, i, block_rows, right_rank)
         right = right.drop(order, *[c for c in shared if c != key]).withColumnRenamed(key, right_key)
         cond = F.col(key).eqNullSafe(F.col(right_key)) & (F.col(rank) == F.col(right_rank))
         out = out.join(right, cond, "inner").drop(right_key, right_rank)
-    return out.withColumnRenamed(rank, rank_as) if rank_as else out.drop(rank)
+    return out

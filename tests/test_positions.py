@@ -137,3 +137,12 @@ def test_blocks_follow_where_the_lines_lie(spark):
 def test_numbering_an_empty_table(spark):
     df = spark.createDataFrame([], "k int, t long")
     assert global_row_number(df, "k", "t").count() == rank_in_group(df, "k", "t").count() == 0
+
+
+def test_rows_of_small_keys_are_paired_by_one_shuffle(spark, capsys):
+    frames = [spark.range(20).selectExpr("id as line_no", "id % 3 as co_curso", f"id as v{i}") for i in range(4)]
+    zipped = zip_within_key(frames)
+    zipped.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert zipped.columns == ["line_no", "co_curso", "v0", "v1", "v2", "v3"]
+    assert zipped.where("v0 = v1 and v1 = v2 and v2 = v3 and v0 = line_no").count() == 20
