@@ -35,13 +35,14 @@ def course_fingerprints(frames: Sequence[DataFrame]) -> DataFrame:
     marks = []
     for i, df in enumerate(frames):
         values = [c for c in df.columns if c != "line_no"]
-        ranked = rank_in_group(df, "co_curso", "line_no", "_rank")
         # A null leaves a hash as it is: its place is hashed too.
         nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in values])
-        marks.append(ranked.select("co_curso", F.lit(i).alias("part"), F.xxhash64(F.lit(i), "_rank", nulls, *values).alias("mark")))
-    return functools.reduce(DataFrame.unionByName, marks).groupBy("co_curso").agg(
-        F.array(*[F.count_if(F.col("part") == i) for i in range(len(frames))]).alias("counts"),
-        F.sum(F.col("mark").cast("decimal(20,0)")).cast("decimal(38,0)").alias("fingerprint"))
+        # Only hashes are sorted, not the rows.
+        marks.append(df.select(F.struct("co_curso", F.lit(i).alias("part")).alias("of"), "line_no", F.xxhash64(nulls, *values).alias("mark")))
+    ranked = rank_in_group(functools.reduce(DataFrame.unionByName, marks), "of", "line_no", "rank")
+    return ranked.groupBy("of.co_curso").agg(
+        F.array(*[F.count_if(F.col("of.part") == i) for i in range(len(frames))]).alias("counts"),
+        F.sum(F.xxhash64("of.part", "rank", "mark").cast("decimal(20,0)")).cast("decimal(38,0)").alias("fingerprint"))
 
 
 def _of_courses(df: DataFrame, courses: DataFrame, on: Column | None = None) -> DataFrame:

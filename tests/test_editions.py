@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from examlake.plans.editions import read_courses, read_set_aside, refresh_courses_job
+from examlake.plans.editions import course_fingerprints, read_courses, read_set_aside, refresh_courses_job
 
 COURSES = {None: 3, 10: 4, 20: 2, 30: 5}
 
@@ -68,3 +68,9 @@ def test_order_within_a_course_counts(spark, tmp_path):
     frames[3] = frames[3].withColumn("line_no", -F.col("line_no"))
     got = refresh_courses_job(frames, 2, str(tmp_path), previous=1)
     assert held(got) == {(10, 2): [(1, 0.5, 22), (2, 1.5, 21), (3, 2.5, 20)]}
+
+
+def test_fingerprints_rank_hashes_of_all_fragments_at_once(spark, capsys):
+    course_fingerprints(fragments(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Window [") == 1 and "tp_sexo" not in plan[plan.index("Window ["):plan.index("Exchange", plan.index("Window ["))]
