@@ -39,6 +39,8 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 250_000
 # Tables of counts or offsets up to this many rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+# Rows of all fragments together that one task pairs: it sorts them in memory.
+TASK_ROWS = 500_000
 
 _PART, _BLK, _IN_BLK = "_pos_part", "_pos_blk", "_pos_in_blk"
 _K, _B, _N, _LO, _HI = "_pos_key", "_pos_of", "_pos_n", "_pos_lo", "_pos_hi"
@@ -58,6 +60,7 @@ class KeyCounts:
     table: DataFrame  # _K, _PART and for table i: _N, _LO and _HI followed by i
     keys: int
     largest: list[int]  # rows of each table's largest key
+    rows: int  # of all tables together
 
     def of(self, i: int) -> DataFrame:
         """One table's counts."""
@@ -104,13 +107,14 @@ def key_counts(
     found = table.agg(
         F.count(F.lit(1)).alias("keys"),
         F.array(*[F.coalesce(F.max(n), F.lit(0)) for n in rows]).alias("largest"),
+        F.coalesce(F.sum(functools.reduce(operator.add, rows)), F.lit(0)).alias("total"),
         F.min(F.when(differ, F.struct(k.isNotNull().alias("known"), k.alias("key"), F.array(*rows).alias("rows")))).alias("bad"),
     ).first()
     if strict and found["bad"] is not None:
         labels = names or [f"table {i}" for i in tables]
         detail = ", ".join(f"{label}={n}" for label, n in zip(labels, found["bad"]["rows"]))
         raise FragmentCountMismatch(f"course {found['bad']['key']} has different row counts across fragments: {detail}")
-    return KeyCounts(table, found["keys"], found["largest"])
+    return KeyCounts(table, found["keys"], found["largest"], found["total"])
 
 
 def check_key_counts(
@@ -303,7 +307,9 @@ def _zip_keys(
         df.select(F.col(key).alias(_K), F.col(order).alias(_LO), F.lit(i).alias(_PART), *[
             (F.struct(F.lit(True).alias("_zip_is"), *kept[i]) if i == j else F.lit(None).cast(kinds[j])).alias(name) for j, name in enumerate(row)])
         for i, df in enumerate(frames)]
-    together = functools.reduce(DataFrame.union, tagged).repartition(_K)
+    # Without a number Spark would merge partitions until their sorts no longer fit in memory.
+    tasks = max(frames[0].sparkSession.sparkContext.defaultParallelism, -(-counts.rows // TASK_ROWS))
+    together = functools.reduce(DataFrame.union, tagged).repartition(tasks, _K)
     place = F.row_number().over(Window.partitionBy(_K, _PART).orderBy(F.col(_LO).asc_nulls_first())).cast("bigint")
     out = together.withColumn(rank, place).groupBy(_K, rank).agg(
         F.min(F.when(F.col(_PART) == 0, F.col(_LO))).alias(_LO), *[F.first(r, ignorenulls=True).alias(r) for r in row])

@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from examlake.operators import positions
 from examlake.operators.positions import (
     _in_blocks,
     global_row_number,
@@ -146,3 +147,11 @@ def test_rows_of_small_keys_are_paired_by_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert zipped.columns == ["line_no", "co_curso", "v0", "v1", "v2", "v3"]
     assert zipped.where("v0 = v1 and v1 = v2 and v2 = v3 and v0 = line_no").count() == 20
+
+
+def test_tasks_that_pair_rows_do_not_grow_with_the_tables(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 500)
+    frame = spark.range(4_000).selectExpr("id as line_no", "2017 as nu_ano", "int(id % 400) as co_curso")
+    pairs = positions.zip_within_key([frame, frame.withColumn("x", F.col("line_no"))])
+    sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000 and max(sizes) <= 1_000
