@@ -23,8 +23,10 @@ def halves(text: str) -> str:
 
 
 class Plain:
-    def __init__(self, texts: list[str]):
-        counts = Counter()
+    """The model of some texts, with the discounts of another one if given."""
+
+    def __init__(self, texts: list[str], whole: Plain | None = None):
+        counts, self.cuts = Counter(), {}
         for t in texts:
             t = PAD + halves(t)
             counts.update(t[i - ORDER + 1 : i + 1] for i in range(ORDER - 1, len(t)))
@@ -33,6 +35,7 @@ class Plain:
             n = Counter(counts.values())
             y = n[1] / (n[1] + 2 * n[2]) if n[1] + 2 * n[2] else None
             cuts = [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i] if n[i] and y is not None else 0.5, 0.1), i - 0.1) for i in (1, 2, 3)]
+            self.cuts[k] = cuts = whole.cuts[k] if whole else cuts
             total, cut, kinds = Counter(), Counter(), Counter()
             for g, c in counts.items():
                 total[g[:-1]] += c
@@ -57,11 +60,9 @@ def test_perplexities_match_plain_python(spark):
     rows = [(i, letters(i, 20 + i), "xy"[i % 2]) for i in range(40)] + [(50, "", "x"), (51, None, "x"), (52, "zzz", "x"), (53, "a", None), (54, "b", "other"), (0, letters(0, 20), "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4).selectExpr("*", "1 as key", "'k' as _key", "2 as n")
     trusted = [i for i in range(30)]
-    # Which of the trusted ones train the model is told by their hashes.
-    held = {r[0] for r in spark.createDataFrame([(i,) for i in trusted], "id long").where("pmod(xxhash64(id, 1), 5) = 0").collect()}
     taught = defaultdict(list)
     for i, text, lang in rows:
-        if i in trusted and i not in held:
+        if i in trusted:
             taught[lang].append(text)
     # Far more trusted ids than documents: all that have one take part.
     more = spark.range(1_000, 1_600_000).selectExpr("id as doc_id")
@@ -71,7 +72,12 @@ def test_perplexities_match_plain_python(spark):
     want = {}
     for lang, texts in taught.items():
         model = Plain(texts)
-        want |= {i: math.exp(model.surprise(t) / len(halves(t))) for i, t, k in rows if k == lang and t}
+        for i, t, k in rows:
+            if k == lang and t:
+                # All trusted texts teach the model, and each is judged by what the others taught.
+                at = texts.index(t) if i in trusted else len(texts)
+                judge = Plain(texts[:at] + texts[at + 1 :], model) if i in trusted else model
+                want[i] = math.exp(judge.surprise(t) / len(halves(t)))
     assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-6) for i in want)
     labels = docs.where("doc_id < 30").selectExpr("doc_id", "1 as quality", "0 as toxic")
     kept = good_documents(docs, labels)
@@ -79,3 +85,11 @@ def test_perplexities_match_plain_python(spark):
     assert good_documents(docs.limit(0), labels).isEmpty()
     assert good_documents(docs, labels.limit(0)).count() == len(rows)
     assert trusted_ids(labels.limit(0)).isEmpty()
+
+
+def test_every_trusted_document_sets_the_threshold(spark):
+    docs = spark.createDataFrame([(i, letters(i, 50 + i), "x") for i in range(40)], "doc_id long, text string, lang string")
+    found = judged(docs, docs.where("doc_id < 30").select("doc_id"), quantile=1.0).join(
+        docs.selectExpr("doc_id", "xxhash64(doc_id, text) as key"), "key").collect()
+    highest = max(r["perplexity"] for r in found if r["doc_id"] < 30)
+    assert len(found) == 40 and {r["threshold"] for r in found} == {highest}
